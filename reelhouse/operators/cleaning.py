@@ -77,11 +77,16 @@ def clean_catalog(
     raw: DataFrame,
     country_denylist: tuple[str, ...] = COUNTRY_DENYLIST,
     duration_denylist: tuple[str, ...] = DURATION_DENYLIST,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The clean catalog: rows whose added date has three tokens, typed and cleaned."""
+    """The clean catalog: rows whose added date has three tokens, typed and cleaned.
+
+    ``keep`` names extra input columns (such as the source file) to carry along
+    after the catalog's own columns.
+    """
     parsed = with_date_parts(raw).where(F.col("new_date").isNotNull())
     cleaned = clean_values(parsed, country_denylist, duration_denylist)
-    return cleaned.select(*CLEAN_COLUMNS)
+    return cleaned.select(*CLEAN_COLUMNS, *keep)
 
 
 def strict_catalog(

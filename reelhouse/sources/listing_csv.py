@@ -28,6 +28,10 @@ from pyspark.sql import types as T
 
 from reelhouse.sources.tables import LISTING_COLUMNS
 
+from reelhouse.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 LISTING_HEADER = ",".join(LISTING_COLUMNS)
 
 LISTING_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LISTING_COLUMNS])
@@ -117,7 +121,7 @@ def _split_record_udf(texts: pd.Series) -> pd.Series:
 
 def _after(const: Column, flips: Column, start: Column) -> Column:
     """State after a run of lines summarised as (last constant, flips since), from ``start``."""
-    return F.bitwiseXOR(F.coalesce(const, start), F.pmod(flips, F.lit(2)).cast("int"))
+    return F.coalesce(const, start).bitwiseXOR(F.pmod(flips, F.lit(2)).cast("int"))
 
 
 def quote_states(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
