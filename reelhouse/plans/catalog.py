@@ -756,3 +756,35 @@ def stratified_title_sample(spark: SparkSession, root: str, fraction: float = 0.
         "show_id", "type", "title", "country", "release_year", "rating", "duration", "genre", "effective_date"
     )
     return rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# ---------------------------------------------------------------- export
+
+EXPORT_SCHEMA = T.StructType(
+    [f for f in CLEAN_TABLE_SCHEMA.fields if f.name != "source"] + [T.StructField("added_year", T.IntegerType())]
+)
+
+
+def export_partitioned(clean_rows: DataFrame, path: str) -> None:
+    """Write clean rows into ``path`` in folders by type and year added, replacing earlier output.
+
+    A rebalance on the folder keys lets adaptive execution split a folder that
+    holds a large share of all rows over several tasks (and files) and merge
+    small ones, so no task writes a hot folder alone.
+    """
+    rows = clean_rows.withColumn("added_year", F.year("effective_date"))
+    rows.hint("rebalance", "type", "added_year").write.mode("overwrite").partitionBy("type", "added_year").parquet(
+        path
+    )
+
+
+def catalog_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
+    """The clean catalog written in folders by type and year added, read back."""
+    path = storage.table_path(spark, root, "catalog_export")
+    export_partitioned(clean(spark, root), path)
+    return spark.read.schema(EXPORT_SCHEMA).parquet(path).select(*cleaning.CLEAN_COLUMNS, "added_year")
+
+
+CATALOG_PARTITIONED_EXPORT_SQL = with_clean(
+    "SELECT *, CAST(year(effective_date) AS INTEGER) AS added_year FROM clean"
+)
