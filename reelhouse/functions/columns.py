@@ -79,9 +79,14 @@ def _month_map() -> Column:
     return F.create_map(*chain.from_iterable((F.lit(k), F.lit(v)) for k, v in pairs.items()))
 
 
+# White space as Java regular expressions' \s: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+WHITE_SPACE_RUN = r"[ \t\n\x0B\f\r]+"
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove white space (space, tab, line breaks) from both ends."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def three_token_date(c: Column | str) -> Column:
@@ -155,7 +160,7 @@ def strict_date(c: Column | str) -> Column:
     the month is a full or three-letter English name in any case, the day has
     one or two digits, the comma is optional and the year has four digits.
     """
-    text = F.regexp_replace(strip_ws(c), r"\s+", " ")
+    text = F.regexp_replace(strip_ws(c), WHITE_SPACE_RUN, " ")
     pattern = r"^([A-Za-z]+) ([0-9]{1,2}),? ([0-9]{4})$"
     month = month_number(F.regexp_extract(text, pattern, 1))
     day = F.regexp_extract(text, pattern, 2).try_cast("int")
@@ -182,11 +187,11 @@ def list_items(c: Column | str) -> Column:
 
 def normalize_type(c: Column | str) -> Column:
     """'Movie' or 'TV Show' for any spacing or case of those two words, else NULL."""
-    folded = F.lower(F.regexp_replace(strip_ws(c), r"\s+", " "))
+    folded = F.lower(F.regexp_replace(strip_ws(c), WHITE_SPACE_RUN, " "))
     return F.when(folded == "movie", F.lit("Movie")).when(folded == "tv show", F.lit("TV Show"))
 
 
-_DURATION_PATTERN = r"^([0-9]+)\s*(min|seasons?)$"
+_DURATION_PATTERN = r"^([0-9]+)[ \t\n\x0B\f\r]*(min|seasons?)$"
 
 
 def _duration_text(c: Column | str) -> Column:

@@ -59,12 +59,15 @@ def most_edited_titles(changes: DataFrame, k: int = 20) -> DataFrame:
 def winning_changes(changes: DataFrame) -> DataFrame:
     """Per ``show_id``, the change with the greatest ``(updated_at, change_id)``.
 
-    ``max_by`` is an ordinary aggregate, so a title with millions of changes is
-    reduced in every task before the shuffle.
+    Among deliveries of that change the earliest arrival wins, as in
+    :func:`dedup_changes`.  ``max_by`` is an ordinary aggregate, so a title with
+    millions of changes is reduced in every task before the shuffle.
     """
-    columns = [c for c in changes.columns if c != "received_at"]
-    order = F.struct("updated_at", "change_id")
-    winners = changes.groupBy("show_id").agg(F.max_by(F.struct(*columns), order).alias("_w"))
+    columns = changes.columns
+    order = [F.col("updated_at"), F.col("change_id")]
+    if "received_at" in columns:
+        order.append(-F.unix_micros("received_at"))
+    winners = changes.groupBy("show_id").agg(F.max_by(F.struct(*columns), F.struct(*order)).alias("_w"))
     return winners.select(*[F.col(f"_w.{c}").alias(c) for c in columns])
 
 

@@ -21,9 +21,11 @@ from reelhouse.plans.sql_parts import (
     duration_amount_sql,
     duration_unit_sql,
     items_sql,
+    WS_RUN,
     lenient_int_sql,
     month_sql,
     strict_date_sql,
+    strip_sql,
     with_clean,
 )
 from reelhouse.sources.tables import LISTING_COLUMNS, read_country_aliases, read_listings, read_rating_guide
@@ -178,9 +180,9 @@ def normalize_type(spark: SparkSession, root: str) -> DataFrame:
     return profiles.normalize_types(read_listings(spark, root))
 
 
-NORMALIZE_TYPE_SQL = """
+NORMALIZE_TYPE_SQL = f"""
 SELECT type,
-  CASE lower(regexp_replace(regexp_replace(type, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'))
+  CASE lower(regexp_replace({strip_sql('type')}, '{WS_RUN}', ' ', 'g'))
     WHEN 'movie' THEN 'Movie' WHEN 'tv show' THEN 'TV Show' END AS type_clean,
   count(*) AS n_rows
 FROM catalog_raw GROUP BY type
@@ -449,7 +451,7 @@ TITLES_PER_GENRE_ITEM_SQL = with_clean(
   SELECT type, genre, count(DISTINCT show_id) AS n_titles,
     count(DISTINCT CASE WHEN genre = first_item THEN show_id END) AS n_primary
   FROM (
-    SELECT type, show_id, regexp_replace(split_part(listed_in, ',', 1), '^\\s+|\\s+$', '', 'g') AS first_item,
+    SELECT type, show_id, {strip_sql("split_part(listed_in, ',', 1)")} AS first_item,
       unnest({items_sql('listed_in')}) AS genre
     FROM clean WHERE {TYPES_SQL})
   GROUP BY ALL)"""
@@ -649,7 +651,7 @@ def column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) - count("{c}") AS n_null,
-  count(*) FILTER (WHERE regexp_replace("{c}", '^\\s+|\\s+$', '', 'g') = '') AS n_blank,
+  count(*) FILTER (WHERE {strip_sql(f'"{c}"')} = '') AS n_blank,
   count(DISTINCT "{c}") AS n_distinct, CAST(min(length("{c}")) AS INTEGER) AS min_length,
   CAST(max(length("{c}")) AS INTEGER) AS max_length FROM catalog_raw"""
     for c in LISTING_COLUMNS

@@ -105,7 +105,7 @@ _QUOTED = ", ".join(f'"{c}"' for c in LISTING_COLUMNS)
 CATALOG_UPDATE_MERGE_SQL = f"""
 WITH winners AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY updated_at DESC, change_id DESC) AS _r
+    SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY updated_at DESC, change_id DESC, received_at) AS _r
     FROM catalog_updates) WHERE _r = 1
 )
 SELECT {_QUOTED}, CAST(NULL AS TIMESTAMPTZ) AS updated_at FROM (
@@ -125,7 +125,7 @@ _SAME = " AND ".join(f'r."{c}" IS NOT DISTINCT FROM w."{c}"' for c in LISTING_CO
 CATALOG_SNAPSHOT_DIFF_SQL = f"""
 WITH winners AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY updated_at DESC, change_id DESC) AS _r
+    SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY updated_at DESC, change_id DESC, received_at) AS _r
     FROM catalog_updates) WHERE _r = 1
 )
 SELECT w.show_id,

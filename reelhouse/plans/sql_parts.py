@@ -9,6 +9,14 @@ from __future__ import annotations
 from reelhouse.functions.columns import COUNTRY_DENYLIST, DURATION_DENYLIST, MONTH_NAMES
 
 
+def strip_sql(x: str) -> str:
+    """``x`` without white space (space, tab, line feed, vertical tab, form feed, carriage return) at both ends."""
+    return f"trim({x}, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+
+
+WS_RUN = "[ \\t\\n\\x0B\\f\\r]+"
+
+
 def quoted(values: tuple[str, ...]) -> str:
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
@@ -43,7 +51,7 @@ def date_sql(year: str, month: str, day: str) -> str:
 
 
 def strict_date_sql(x: str) -> str:
-    norm = f"regexp_replace(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')"
+    norm = f"regexp_replace({strip_sql(x)}, '{WS_RUN}', ' ', 'g')"
     pattern = "^([A-Za-z]+) ([0-9]{1,2}),? ([0-9]{4})$"
     month = month_sql(f"regexp_extract({norm}, '{pattern}', 1)")
     day = f"TRY_CAST(regexp_extract({norm}, '{pattern}', 2) AS INTEGER)"
@@ -55,8 +63,8 @@ def strict_date_sql(x: str) -> str:
 
 
 def duration_unit_sql(x: str) -> str:
-    text = f"lower(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'))"
-    pattern = "^([0-9]+)\\s*(min|seasons?)$"
+    text = f"lower({strip_sql(x)})"
+    pattern = "^([0-9]+)[ \\t\\n\\x0B\\f\\r]*(min|seasons?)$"
     return (
         f"CASE WHEN regexp_matches({text}, '{pattern}') AND TRY_CAST(regexp_extract({text}, '{pattern}', 1) AS INTEGER) IS NOT NULL "
         f"THEN CASE WHEN regexp_extract({text}, '{pattern}', 2) = 'min' THEN 'min' ELSE 'season' END END"
@@ -64,8 +72,8 @@ def duration_unit_sql(x: str) -> str:
 
 
 def duration_amount_sql(x: str) -> str:
-    text = f"lower(regexp_replace({x}, '^\\s+|\\s+$', '', 'g'))"
-    pattern = "^([0-9]+)\\s*(min|seasons?)$"
+    text = f"lower({strip_sql(x)})"
+    pattern = "^([0-9]+)[ \\t\\n\\x0B\\f\\r]*(min|seasons?)$"
     return (
         f"CASE WHEN regexp_matches({text}, '{pattern}') "
         f"THEN TRY_CAST(regexp_extract({text}, '{pattern}', 1) AS INTEGER) END"
@@ -76,7 +84,7 @@ def items_sql(x: str) -> str:
     """DuckDB list of the trimmed, non-empty, distinct comma-separated items of ``x``."""
     return (
         f"list_distinct(list_filter(list_transform(string_split({x}, ','), "
-        f"lambda s: regexp_replace(s, '^\\s+|\\s+$', '', 'g')), lambda s: s <> ''))"
+        f"lambda s: {strip_sql('s')}), lambda s: s <> ''))"
     )
 
 

@@ -126,7 +126,7 @@ def run_watermarked_hourly_counts(stream: DataFrame, table: str, checkpoint: str
 
 def batch_winners(batch: DataFrame) -> DataFrame:
     """The winning change per title within one batch."""
-    return changes.winning_changes(batch.drop("received_at"))
+    return changes.winning_changes(batch)
 
 
 def current_catalog(raw: DataFrame, change_log: DataFrame) -> DataFrame:
@@ -158,8 +158,7 @@ def merge_feed(
 
 
 def read_change_log(spark: SparkSession, change_log: str, feed_schema: T.StructType) -> DataFrame:
-    schema = T.StructType([f for f in feed_schema.fields if f.name != "received_at"])
-    return _read_or_empty(spark, change_log, schema)
+    return _read_or_empty(spark, change_log, feed_schema)
 
 
 def live_reports(
