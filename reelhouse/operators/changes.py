@@ -8,7 +8,7 @@ keeps one delivery per ``change_id`` and orders changes by source time
 One title can hold a large share of all changes, so nothing here sorts a
 title's whole history in one task: winners are aggregates (``max_by``) that
 combine map-side, and ordered walks through a title's changes run per
-(title, day) with a small per-day summary carrying state across days.
+(title, hour) with a small per-hour summary carrying state across hours.
 """
 
 from __future__ import annotations
@@ -121,7 +121,8 @@ def _all(conditions: list[Column]) -> Column:
 
 
 def _with_day(changes: DataFrame) -> DataFrame:
-    return changes.withColumn("_day", F.to_date("updated_at"))
+    """Tag each change with its source hour, the unit of the ordered walks."""
+    return changes.withColumn("_day", F.date_trunc("hour", "updated_at"))
 
 
 def scd2_history(changes: DataFrame) -> DataFrame:
@@ -129,8 +130,8 @@ def scd2_history(changes: DataFrame) -> DataFrame:
 
     A version is valid until the title's next change by ``(updated_at,
     change_id)``; the last version is current, deletes included.  The next
-    change is found within the (title, day) first, and for a day's last change
-    from the first change of the title's next active day.
+    change is found within the (title, hour) first, and for an hour's last
+    change from the first change of the title's next active hour.
     """
     rows = _with_day(dedup_changes(changes).select("show_id", "change_id", "change_type", "title", "updated_at"))
     within_day = Window.partitionBy("show_id", "_day").orderBy("updated_at", "change_id")
@@ -184,8 +185,8 @@ def edit_bursts(changes: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
     A change starts a burst when the previous change of its title is more than
     the gap before it.  The previous change is looked up within the (title,
-    day), or from the latest change of the title's earlier active days; the
-    burst start is the latest start so far, carried across days the same way.
+    hour), or from the latest change of the title's earlier active hours; the
+    burst start is the latest start so far, carried across hours the same way.
     """
     gap = gap_minutes * 60 * 1_000_000
     rows = _with_day(dedup_changes(changes).select("show_id", "change_id", "updated_at"))

@@ -14,18 +14,20 @@ from reelhouse.sources.tables import LISTING_COLUMNS
 def column_profile(raw: DataFrame, columns: tuple[str, ...] = LISTING_COLUMNS) -> DataFrame:
     """Nulls, blanks, distinct values and text lengths of every column.
 
-    The table is unpivoted to ``(column_name, value)`` so one aggregation
-    profiles all columns; the distinct count shuffles on the value, spreading
-    each column over many tasks.
+    The table is unpivoted to ``(column_name, value)`` and counted per distinct
+    value first (combining map-side, shuffling on the value so every column is
+    spread over many tasks); the profile is then a small aggregation of those
+    counts, with no second pass for the distinct count.
     """
     long = raw.select(*[F.col(c).cast("string").alias(c) for c in columns]).unpivot(
         [], list(columns), "column_name", "value"
     )
-    return long.groupBy("column_name").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("value").isNull()).alias("n_null"),
-        F.count_if(strip_ws("value") == "").alias("n_blank"),
-        F.count_distinct("value").alias("n_distinct"),
+    per_value = long.groupBy("column_name", "value").agg(F.count("*").alias("_n"))
+    return per_value.groupBy("column_name").agg(
+        F.sum("_n").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("n_null"),
+        F.coalesce(F.sum(F.when(strip_ws("value") == "", F.col("_n"))), F.lit(0)).cast("long").alias("n_blank"),
+        F.count("value").alias("n_distinct"),
         F.min(F.char_length("value")).alias("min_length"),
         F.max(F.char_length("value")).alias("max_length"),
     )

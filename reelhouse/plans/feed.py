@@ -152,14 +152,15 @@ def history_after(history: DataFrame, new_changes: DataFrame) -> DataFrame:
 
 
 def feed_hours(spark: SparkSession, root: str) -> DataFrame:
-    """Batch form of the hourly change counts, for checking the streaming job."""
-    d = changes.dedup_changes(read_changes(spark, root))
-    return d.groupBy(F.date_trunc("hour", "updated_at").alias("window_start"), "change_type").agg(
-        F.count("*").alias("n_changes")
+    """Batch form of the hourly change counts: distinct change ids per hour and change type."""
+    return (
+        read_changes(spark, root)
+        .groupBy(F.date_trunc("hour", "updated_at").alias("window_start"), "change_type")
+        .agg(F.count_distinct("change_id").alias("n_changes"))
     )
 
 
-FEED_HOURS_SQL = _with_dedup(
-    """SELECT date_trunc('hour', updated_at) AS window_start, change_type, count(*) AS n_changes
-FROM dedup GROUP BY ALL"""
-)
+FEED_HOURS_SQL = """
+SELECT date_trunc('hour', updated_at) AS window_start, change_type, count(DISTINCT change_id) AS n_changes
+FROM catalog_updates GROUP BY ALL
+"""

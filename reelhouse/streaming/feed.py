@@ -82,10 +82,14 @@ HOURLY_SCHEMA = T.StructType(
 
 
 def hourly_change_counts(stream: DataFrame) -> DataFrame:
-    """Distinct changes per hour of source time and change type; late changes still count."""
-    once = stream.dropDuplicates(["change_id"])
-    counts = once.groupBy(F.window("updated_at", "1 hour"), "change_type").agg(F.count("*").alias("n_changes"))
-    return counts.select(F.col("window.start").alias("window_start"), "change_type", "n_changes")
+    """Distinct change ids per hour of source time and change type; late changes still count.
+
+    Deliveries are de-duplicated on (change id, hour, change type), exactly the
+    pairs a distinct count per group needs, so a redelivery is counted once.
+    """
+    hourly = stream.select("change_id", "change_type", F.date_trunc("hour", "updated_at").alias("window_start"))
+    once = hourly.dropDuplicates(["change_id", "window_start", "change_type"])
+    return once.groupBy("window_start", "change_type").agg(F.count("*").alias("n_changes"))
 
 
 def run_hourly_change_counts(stream: DataFrame, table: str, checkpoint: str) -> None:

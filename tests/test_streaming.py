@@ -79,9 +79,10 @@ def test_hourly_counts_survive_restart(spark, root, work):
         os.rename(name + ".later", name)
     streams.run_hourly_change_counts(streams.feed_stream(spark, incoming, schema, "*.parquet", 1), table, ck)
     got = spark.read.parquet(table)
-    d = changes.dedup_changes(read_changes(spark, root))
-    want = d.groupBy(F.date_trunc("hour", "updated_at").alias("window_start"), "change_type").agg(
-        F.count("*").alias("n_changes")
+    want = (
+        read_changes(spark, root)
+        .groupBy(F.date_trunc("hour", "updated_at").alias("window_start"), "change_type")
+        .agg(F.count_distinct("change_id").alias("n_changes"))
     )
     cols = ["window_start", "change_type", "n_changes"]
     assert _rows(got, cols) == _rows(want, cols)
