@@ -65,6 +65,8 @@ MONTH_NAMES = (
 
 # One decimal number with optional sign, fraction and outer white space.
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
+# The same number split into sign, integer digits and the rest.
+NUMBER_PARTS = r"^\s*([+-]?)(\d*)(\.\d*)?\s*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -115,9 +117,8 @@ def lenient_int(c: Column | str) -> Column:
     integer digits are cast, so long fractions can never round up.
     """
     c = _col(c)
-    sign = F.regexp_extract(c, r"^\s*([+-]?)", 1)
-    digits = F.regexp_extract(c, r"^\s*[+-]?(\d*)", 1)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
+    # Keep the sign and integer digits, with a 0 in front so '.5' reads as 0.
+    whole = F.regexp_replace(c, NUMBER_PARTS, "$10$2")
     return F.when(c.rlike(NUMBER_PATTERN), whole.try_cast("int"))
 
 

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from reelhouse.functions.columns import (
     COUNTRY_DENYLIST,
     DURATION_DENYLIST,
-    added_date_parts,
     blank_denied,
+    effective_date,
     lenient_int,
+    month_number,
     primary_genre,
     strict_date,
     three_token_date,
@@ -53,8 +54,21 @@ _DATE_PARTS = ("new_date", "month", "day", "year", "effective_date")
 
 
 def with_date_parts(df: DataFrame, column: str = "date_added") -> DataFrame:
-    """Add ``new_date``, ``month``, ``day``, ``year`` and ``effective_date`` without dropping rows."""
-    return df.withColumns(added_date_parts(column))
+    """Add ``new_date``, ``month``, ``day``, ``year`` and ``effective_date`` without dropping rows.
+
+    Built in stages (guard, tokens, parts, date) so each step is computed once
+    per row and the plan stays small; the columns equal :func:`added_date_parts`.
+    """
+    guarded = df.withColumn("new_date", three_token_date(column))
+    tokens = F.split("new_date", " ", -1)
+    parts = guarded.withColumns(
+        {
+            "month": month_number(F.get(tokens, 0)),
+            "day": lenient_int(F.replace(F.get(tokens, 1), F.lit(","), F.lit(""))),
+            "year": F.get(tokens, 2),
+        }
+    )
+    return parts.withColumn("effective_date", effective_date("year", "month", "day"))
 
 
 def clean_values(

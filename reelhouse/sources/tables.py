@@ -7,7 +7,7 @@ prunes columns and pushes filters into the Parquet scan of whichever job uses it
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The twelve listing columns, in the order partners deliver them.
 LISTING_COLUMNS = (
@@ -33,10 +33,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+LISTING_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in LISTING_COLUMNS])
+
+
 def read_listings(spark: SparkSession, root: str) -> DataFrame:
-    """The raw listing table with every column as text, in delivery order."""
-    raw = read_table(spark, root, "catalog_raw")
-    return raw.select(*[F.col(c).cast("string").alias(c) for c in LISTING_COLUMNS])
+    """The raw listing table with every column as text, in delivery order.
+
+    The schema is declared, so no file footer is read to plan the scan.
+    """
+    return spark.read.schema(LISTING_SCHEMA).parquet(f"{root.rstrip('/')}/catalog_raw.parquet")
 
 
 def read_changes(spark: SparkSession, root: str) -> DataFrame:
