@@ -209,3 +209,19 @@ def edit_bursts(changes: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return rows.groupBy("show_id", burst_start.alias("burst_start")).agg(
         F.max("updated_at").alias("burst_end"), F.count("*").alias("n_changes")
     )
+
+
+def arrival_delay_by_day(changes: DataFrame, late_seconds: int = 3600) -> DataFrame:
+    """Per day of source time: distinct changes, how many arrived late, and the mean and longest delay.
+
+    Changes are first reduced to their earliest delivery; the delay is whole
+    seconds from ``updated_at`` to ``received_at``.
+    """
+    delay = F.floor((F.unix_micros("received_at") - F.unix_micros("updated_at")) / 1_000_000)
+    rows = dedup_changes(changes).select(F.to_date("updated_at").alias("day"), delay.alias("_delay"))
+    return rows.groupBy("day").agg(
+        F.count("*").alias("n_changes"),
+        F.count_if(F.col("_delay") > late_seconds).alias("n_late"),
+        F.avg("_delay").alias("avg_delay_seconds"),
+        F.max("_delay").cast("long").alias("max_delay_seconds"),
+    )

@@ -306,3 +306,20 @@ def normalize_types(raw: DataFrame) -> DataFrame:
     """Each distinct raw type value, its canonical type (or NULL) and its row count."""
     counts = raw.groupBy("type").agg(F.count("*").alias("n_rows"))
     return counts.select("type", normalize_type("type").alias("type_clean"), "n_rows")
+
+
+def rating_type_mismatch(clean: DataFrame, guide: DataFrame, types: tuple[str, ...] = TITLE_TYPES) -> DataFrame:
+    """Listings whose rating belongs to the other medium: films rated for TV, series rated for film.
+
+    One row per type and rating with the rating's medium, the listings and the
+    distinct titles affected; ratings meant for any medium never mismatch.
+    """
+    expected = F.when(F.col("type") == "Movie", F.lit("tv")).otherwise(F.lit("film"))
+    rows = of_title_types(clean, types).select("type", "show_id", "rating").join(
+        guide.select("rating", "medium"), "rating"
+    )
+    return (
+        rows.where(F.col("medium") == expected)
+        .groupBy("type", "rating", "medium")
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("show_id").alias("n_titles"))
+    )

@@ -790,3 +790,19 @@ def catalog_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
 CATALOG_PARTITIONED_EXPORT_SQL = with_clean(
     "SELECT *, CAST(year(effective_date) AS INTEGER) AS added_year FROM clean"
 )
+
+
+# ---------------------------------------------------------------- steward checks
+
+
+def rating_type_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Films carrying TV ratings and series carrying film ratings, per type and rating."""
+    return profiles.rating_type_mismatch(clean(spark, root), read_rating_guide(spark, root))
+
+
+RATING_TYPE_MISMATCH_SQL = with_clean(
+    f"""SELECT c.type, c.rating, g.medium, count(*) AS n_rows, count(DISTINCT c.show_id) AS n_titles
+FROM clean c JOIN rating_guide g ON g.rating = c.rating
+WHERE {TYPES_SQL} AND g.medium = CASE WHEN c.type = 'Movie' THEN 'tv' ELSE 'film' END
+GROUP BY ALL"""
+)

@@ -164,3 +164,17 @@ FEED_HOURS_SQL = """
 SELECT date_trunc('hour', updated_at) AS window_start, change_type, count(DISTINCT change_id) AS n_changes
 FROM catalog_updates GROUP BY ALL
 """
+
+
+def change_arrival_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Daily arrival delay of the change feed: volume, late changes, mean and longest delay."""
+    return changes.arrival_delay_by_day(read_changes(spark, root))
+
+
+CHANGE_ARRIVAL_DELAY_SQL = _with_dedup(
+    """SELECT CAST(updated_at AS DATE) AS day, count(*) AS n_changes,
+  count(*) FILTER (WHERE floor((epoch_us(received_at) - epoch_us(updated_at)) / 1000000) > 3600) AS n_late,
+  avg(floor((epoch_us(received_at) - epoch_us(updated_at)) / 1000000)) AS avg_delay_seconds,
+  CAST(max(floor((epoch_us(received_at) - epoch_us(updated_at)) / 1000000)) AS BIGINT) AS max_delay_seconds
+FROM dedup GROUP BY ALL"""
+)
