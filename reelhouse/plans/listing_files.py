@@ -18,31 +18,29 @@ def listing_csv_default_dialect_ingest(spark: SparkSession, root: str) -> DataFr
 
 
 def ingest_strict(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Parse partner files as RFC 4180, write good records and the quarantine, return both tables.
+    """Parse partner files as RFC 4180 and write the good records and the quarantine in one pass.
 
-    The parse is checkpointed once so the good and malformed tables come from
-    one pass over the files.
+    Both go to one table partitioned by ``status``: its ``status=good`` folder is
+    the raw listing table of the deliveries, ``status=bad`` the quarantine, each
+    readable as a table of its own.  Returns both, read back.
     """
     good, bad, _ = parse_lines_strict(read_listing_lines(spark, root))
+    empty = F.lit(None).cast("string")
     tagged = good.select(
-        "file_name", "line_no", *LISTING_COLUMNS, F.lit(None).cast("int").alias("n_fields"),
-        F.lit(None).cast("string").alias("reason"), F.lit(None).cast("string").alias("text"),
+        "file_name", "line_no", *LISTING_COLUMNS,
+        F.lit(None).cast("int").alias("n_fields"), empty.alias("reason"), empty.alias("text"),
+        F.lit("good").alias("status"),
     ).unionByName(
         bad.select(
-            "file_name", "line_no", *[F.lit(None).cast("string").alias(c) for c in LISTING_COLUMNS],
-            "n_fields", "reason", "text",
+            "file_name", "line_no", *[empty.alias(c) for c in LISTING_COLUMNS],
+            "n_fields", "reason", "text", F.lit("bad").alias("status"),
         )
     )
-    parsed = storage.cut_lineage(tagged)
-    good_path = storage.table_path(spark, root, "listing_records")
-    bad_path = storage.table_path(spark, root, "quarantine_listing_records")
-    parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *LISTING_COLUMNS).write.mode(
-        "overwrite"
-    ).parquet(good_path)
-    parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "n_fields", "reason", "text").write.mode(
-        "overwrite"
-    ).parquet(bad_path)
-    return spark.read.parquet(good_path), spark.read.parquet(bad_path)
+    path = storage.table_path(spark, root, "listing_records")
+    tagged.write.mode("overwrite").partitionBy("status").parquet(path)
+    records = spark.read.parquet(f"{path}/status=good").select("file_name", "line_no", *LISTING_COLUMNS)
+    quarantine = spark.read.parquet(f"{path}/status=bad").select("file_name", "line_no", "n_fields", "reason", "text")
+    return records, quarantine
 
 
 def listing_csv_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -11,9 +11,11 @@ Two readers:
 
 Strict parsing needs to know, for every line, whether it starts inside a quoted
 field.  Each line is a function from "inside/outside quotes at its start" to
-the same at its end, and such functions compose; so the state at every line is
-a prefix composition, computed within chunks of a file and carried across
-chunks through a small per-chunk summary.  No file is ever read by one task.
+the same at its end (found JVM-side with two regular expressions), and such
+functions compose; so the state at every line is a prefix composition,
+computed within chunks of a file and carried across chunks through a small
+per-chunk summary.  No file is ever read by one task.  Only splitting an
+assembled record into fields runs in Python, with the ``csv`` module.
 """
 
 from __future__ import annotations
@@ -72,36 +74,26 @@ def parse_lines_default_dialect(lines: DataFrame, schema: T.StructType = LISTING
 # ---------------------------------------------------------------- strict RFC 4180
 
 
-def _ends_inside(line: str, starts_inside: bool) -> bool:
-    inside = starts_inside
-    field_start = not starts_inside
-    i, n = 0, len(line)
-    while i < n:
-        ch = line[i]
-        if inside:
-            if ch == '"':
-                if i + 1 < n and line[i + 1] == '"':
-                    i += 2
-                    continue
-                inside = False
-            i += 1
-            continue
-        if ch == '"' and field_start:
-            inside = True
-            field_start = False
-        else:
-            field_start = ch == ","
-        i += 1
-    return inside
+# Line grammar for the quote state.  A quoted section runs from an opening quote
+# to its closing quote, with doubled quotes inside; text after it up to the next
+# comma belongs to the same field.  Possessive quantifiers make each match a
+# single left-to-right pass.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf"(?:{_QUOTED}[^,]*+|[^,\"][^,]*+)?"
+_CONTENT = r'(?:[^"]++|"")*+'
+# From outside quotes: complete fields, then a quote that is still open at the end.
+ENDS_INSIDE_FROM_OUTSIDE = rf"^(?:{_FIELD},)*+{_OPENED}$"
+# From inside quotes: all quoted content, or a close, more fields and a new open quote.
+ENDS_INSIDE_FROM_INSIDE = rf"^{_CONTENT}$|^{_CONTENT}\"[^,]*+,(?:{_FIELD},)*+{_OPENED}$"
 
 
-def _transition(line: str) -> int:
-    return int(_ends_inside(line, False)) + 2 * int(_ends_inside(line, True))
-
-
-@F.pandas_udf(T.IntegerType())
-def _transition_udf(lines: pd.Series) -> pd.Series:
-    return lines.map(_transition).astype("int32")
+def transition_code(line: Column | str) -> Column:
+    """How a line maps the quote state: bit 0 is the end state from outside, bit 1 from inside."""
+    line = F.col(line) if isinstance(line, str) else line
+    out = line.rlike(ENDS_INSIDE_FROM_OUTSIDE).cast("int")
+    inside = line.rlike(ENDS_INSIDE_FROM_INSIDE).cast("int")
+    return out + 2 * inside
 
 
 def _split_record(text: str) -> list[str | None] | None:
@@ -124,14 +116,24 @@ def _after(const: Column, flips: Column, start: Column) -> Column:
     return F.coalesce(const, start).bitwiseXOR(F.pmod(flips, F.lit(2)).cast("int"))
 
 
-def quote_states(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Cleaned lines with ``inside`` (1 when the line starts inside a quoted field) and ``end_inside``.
+def split_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> tuple[DataFrame, DataFrame]:
+    """Group lines into records.
 
-    A line maps the state at its start to the state at its end by one of four
-    functions: always outside, always inside, keep, or flip.  A run of lines is
-    summarised by its last constant function and the number of flips after it.
+    Returns ``(records, states)``: records are ``(file_name, line_no, text,
+    n_lines, open_quote)`` keyed by the line a record starts on, and states are
+    the cleaned lines with ``inside`` (1 when the line starts inside a quoted
+    field) and ``kind`` ('header', 'blank', 'start' or 'inside').
+
+    A line maps the quote state at its start to the state at its end by one of
+    four functions: always outside, always inside, keep, or flip; a run of lines
+    is summarised by its last constant function and the flips after it.  Each
+    chunk of a file is first read under both possible starting states; one pass
+    over the small per-chunk summaries then fixes every chunk's real starting
+    state and carries the latest record start into it.  A record whose quote
+    never closes runs to the end of its file; it is recognised from the file's
+    final state and not assembled, since it is malformed whatever it holds.
     """
-    rows = clean_lines(lines).withColumn("_code", _transition_udf("line"))
+    rows = clean_lines(lines).withColumn("_code", transition_code("line"))
     rows = rows.withColumns(
         {
             "_chunk": F.floor((F.col("line_no") - 1) / chunk_lines),
@@ -146,82 +148,88 @@ def quote_states(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     rows = rows.withColumn("_cneg", F.sum("_neg").over(upto)).withColumns(
         {
             "_b_const": F.last("_const", ignorenulls=True).over(before),
-            "_b_flips": F.col("_cneg") - F.col("_neg") - F.coalesce(F.last(negs_at_const, ignorenulls=True).over(before), F.lit(0)),
+            "_b_flips": F.col("_cneg")
+            - F.col("_neg")
+            - F.coalesce(F.last(negs_at_const, ignorenulls=True).over(before), F.lit(0)),
             "_u_const": F.last("_const", ignorenulls=True).over(upto),
             "_u_flips": F.col("_cneg") - F.coalesce(F.last(negs_at_const, ignorenulls=True).over(upto), F.lit(0)),
         }
     )
+    body = (F.col("line_no") > 1) & (F.col("line") != "")
+    for s in (0, 1):
+        rows = rows.withColumn(f"_in{s}", _after(F.col("_b_const"), F.col("_b_flips"), F.lit(s)))
+        rows = rows.withColumn(f"_st{s}", F.when(body & (F.col(f"_in{s}") == 0), F.col("line_no")))
+        rows = rows.withColumn(f"_ls{s}", F.max(f"_st{s}").over(upto))
+
     chunks = rows.groupBy("file_name", "_chunk").agg(
-        F.max_by(F.struct(F.col("_u_const").alias("c"), F.col("_u_flips").alias("n")), "line_no").alias("_f")
+        F.max_by(F.struct(F.col("_u_const").alias("c"), F.col("_u_flips").alias("n")), "line_no").alias("_f"),
+        F.max("_st0").alias("_last0"),
+        F.max("_st1").alias("_last1"),
     )
-    prior = Window.partitionBy("file_name").orderBy("_chunk")
-    chunks = chunks.withColumn("_cum_n", F.sum("_f.n").over(prior.rowsBetween(Window.unboundedPreceding, 0)))
+    order = Window.partitionBy("file_name").orderBy("_chunk")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    chunks = chunks.withColumn("_cum_n", F.sum("_f.n").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     base_at_const = F.when(F.col("_f.c").isNotNull(), F.col("_cum_n") - F.col("_f.n"))
-    earlier = prior.rowsBetween(Window.unboundedPreceding, -1)
-    total_before = F.col("_cum_n") - F.col("_f.n")
-    chunks = chunks.select(
-        "file_name",
-        "_chunk",
+    chunks = chunks.withColumn(
+        "_start_state",
         _after(
             F.last("_f.c", ignorenulls=True).over(earlier),
-            total_before - F.coalesce(F.last(base_at_const, ignorenulls=True).over(earlier), F.lit(0)),
+            F.col("_cum_n") - F.col("_f.n") - F.coalesce(F.last(base_at_const, ignorenulls=True).over(earlier), F.lit(0)),
             F.lit(0),
-        ).alias("_chunk_start"),
+        ),
     )
-    joined = rows.join(chunks, ["file_name", "_chunk"])
-    inside = _after(F.col("_b_const"), F.col("_b_flips"), F.col("_chunk_start"))
-    return joined.select(
+    chunks = chunks.withColumns(
+        {
+            "_last": F.when(F.col("_start_state") == 0, F.col("_last0")).otherwise(F.col("_last1")),
+            "_end_state": _after(F.col("_f.c"), F.col("_f.n"), F.col("_start_state")),
+        }
+    )
+    chunks = chunks.select(
         "file_name",
-        "line_no",
-        "line",
         "_chunk",
-        inside.alias("inside"),
-        F.when(inside == 1, F.floor(F.col("_code") / 2)).otherwise(F.col("_code") % 2).cast("int").alias("end_inside"),
+        "_start_state",
+        F.max("_last").over(earlier).alias("_carried"),
+        F.max("_last").over(whole).alias("_file_last_start"),
+        F.last("_end_state").over(whole).alias("_file_end_state"),
     )
 
-
-def split_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> tuple[DataFrame, DataFrame]:
-    """Group lines into records.
-
-    Returns ``(records, states)``: records are ``(file_name, line_no, text,
-    n_lines, open_quote)`` keyed by the line a record starts on, and states are
-    the lines with their quote state and ``kind`` ('header', 'blank', 'start',
-    'inside').  A record whose quote never closes is not assembled: it runs to
-    the end of its file and is malformed whatever it holds.
-    """
-    states = quote_states(lines, chunk_lines)
+    joined = rows.join(chunks, ["file_name", "_chunk"])
+    from_start = F.col("_start_state") == 0
+    inside = F.when(from_start, F.col("_in0")).otherwise(F.col("_in1"))
     kind = (
         F.when(F.col("line_no") == 1, F.lit("header"))
-        .when(F.col("inside") == 1, F.lit("inside"))
+        .when(inside == 1, F.lit("inside"))
         .when(F.col("line") == "", F.lit("blank"))
         .otherwise(F.lit("start"))
     )
-    states = states.withColumn("kind", kind)
-    start_line = F.when(F.col("kind") == "start", F.col("line_no"))
-    in_chunk = Window.partitionBy("file_name", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    starts = states.withColumn("_local_start", F.max(start_line).over(in_chunk))
-    per_chunk = states.groupBy("file_name", "_chunk").agg(F.max(start_line).alias("_chunk_last_start"))
-    earlier = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    per_chunk = per_chunk.withColumn("_carried", F.max("_chunk_last_start").over(earlier)).drop("_chunk_last_start")
-    member = (
-        starts.join(per_chunk, ["file_name", "_chunk"])
-        .where(F.col("kind").isin("start", "inside"))
-        .withColumn("record", F.coalesce("_local_start", "_carried"))
-        .where(F.col("record").isNotNull())
-    )
-    shape = member.groupBy("file_name", "record").agg(
-        F.count("*").alias("n_lines"), (F.max_by("end_inside", "line_no") == 1).alias("open_quote")
+    record = F.coalesce(F.when(from_start, F.col("_ls0")).otherwise(F.col("_ls1")), F.col("_carried"))
+    states = joined.select(
+        "file_name",
+        "line_no",
+        "line",
+        inside.alias("inside"),
+        kind.alias("kind"),
+        record.alias("record"),
+        ((record == F.col("_file_last_start")) & (F.col("_file_end_state") == 1)).alias("open_quote"),
     )
-    closed = member.join(shape.where(~F.col("open_quote")), ["file_name", "record"], "left_semi")
-    texts = closed.groupBy("file_name", "record").agg(
+    member = states.where(F.col("kind").isin("start", "inside") & F.col("record").isNotNull())
+    closed_line = F.when(~F.col("open_quote"), F.struct("line_no", "line"))
+    records = member.groupBy("file_name", "record").agg(
+        F.count("*").alias("n_lines"),
+        F.max("open_quote").alias("open_quote"),
         F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda s: s["line"]), "\n"
-        ).alias("text")
+            F.transform(F.array_sort(F.collect_list(closed_line)), lambda r: r["line"]), "\n"
+        ).alias("_text"),
     )
-    records = shape.join(texts, ["file_name", "record"], "left").select(
-        "file_name", F.col("record").alias("line_no"), "text", "n_lines", "open_quote"
+    records = records.select(
+        "file_name",
+        F.col("record").alias("line_no"),
+        F.when(~F.col("open_quote"), F.col("_text")).alias("text"),
+        "n_lines",
+        "open_quote",
     )
-    return records, states.drop("_chunk")
+    return records, states.drop("record", "open_quote")
 
 
 def parse_lines_strict(

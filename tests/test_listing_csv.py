@@ -3,11 +3,14 @@
 import csv
 import io
 
+import random
+
 from reelhouse.sources.listing_csv import (
     LISTING_HEADER,
     audit_files,
     parse_lines_default_dialect,
     parse_lines_strict,
+    transition_code,
 )
 
 # Made-up partner files for the test: quoted commas, doubled quotes, a field
@@ -102,3 +105,33 @@ def test_real_files_match_csv_module(spark, root):
     want_good, want_bad = _brute(files)
     assert sorted(tuple(r) for r in good.collect()) == want_good
     assert sorted((r.file_name, r.line_no) for r in bad.collect()) == want_bad
+
+
+def _ends_inside(line, starts_inside):
+    """Reference scan: quote state at the end of a line, read character by character."""
+    inside, field_start, i = starts_inside, not starts_inside, 0
+    while i < len(line):
+        ch = line[i]
+        if inside:
+            if ch == '"':
+                if i + 1 < len(line) and line[i + 1] == '"':
+                    i += 2
+                    continue
+                inside = False
+        elif ch == '"' and field_start:
+            inside, field_start = True, False
+        else:
+            field_start = ch == ","
+        i += 1
+    return inside
+
+
+def test_transition_matches_character_scan(spark, root):
+    rnd = random.Random(5)
+    fuzz = ["".join(rnd.choice('"",a ') for _ in range(rnd.randint(0, 12))) for _ in range(3000)]
+    real = [r.line for r in spark.read.parquet(f"{root}/listing_files.parquet").select("line").collect()]
+    lines = sorted(set(fuzz + real + [line for f in (FILE_A, FILE_B) for line in f]))
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = {r.line: r.code for r in df.select("line", transition_code("line").alias("code")).collect()}
+    for line in lines:
+        assert got[line] == int(_ends_inside(line, False)) + 2 * int(_ends_inside(line, True)), repr(line)
