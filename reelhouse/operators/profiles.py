@@ -189,8 +189,9 @@ def top_genres_per_country(clean: DataFrame, k: int = 3, types: tuple[str, ...]
 def country_first_year(clean: DataFrame, types: tuple[str, ...] = TITLE_TYPES) -> DataFrame:
     """First year each single country was added, and its distinct titles; types pooled."""
     rows = _dated(clean, types).select("show_id", "effective_date", F.explode(_items("country")).alias("country"))
-    return rows.groupBy("country").agg(
-        F.min(F.year("effective_date")).alias("first_year"), F.count_distinct("show_id").alias("n_titles")
+    per_title = rows.groupBy("country", "show_id").agg(F.min(F.year("effective_date")).alias("_first"))
+    return per_title.groupBy("country").agg(
+        F.min("_first").alias("first_year"), F.count("show_id").alias("n_titles")
     )
 
 
@@ -249,16 +250,18 @@ def titles_per_canonical_country(clean: DataFrame, aliases: DataFrame, types: tu
     rows = of_title_types(clean, types).select("type", "show_id", F.explode(_items("country")).alias("item"))
     lookup = aliases.select(F.col("alias").alias("item"), "country", "region")
     joined = rows.join(lookup, "item", "left")
-    return joined.groupBy("type", "country").agg(
-        F.max("region").alias("region"), F.count_distinct("show_id").alias("n_titles")
-    ).select("type", "country", "region", "n_titles")
+    per_title = joined.groupBy("type", "country", "show_id").agg(F.max("region").alias("_region"))
+    return per_title.groupBy("type", "country").agg(
+        F.max("_region").alias("region"), F.count("show_id").alias("n_titles")
+    )
 
 
 def unmapped_country_items(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Listed country spellings the alias table does not know, with rows and distinct titles."""
     rows = raw.select("show_id", F.explode(_items("country")).alias("item"))
     unknown = rows.join(aliases.select(F.col("alias").alias("item")), "item", "left_anti")
-    return unknown.groupBy("item").agg(F.count("*").alias("n_rows"), F.count_distinct("show_id").alias("n_titles"))
+    per_title = unknown.groupBy("item", "show_id").agg(F.count("*").alias("_n"))
+    return per_title.groupBy("item").agg(F.sum("_n").alias("n_rows"), F.count("show_id").alias("n_titles"))
 
 
 # ---------------------------------------------------------------- durations and types
@@ -320,6 +323,8 @@ def rating_type_mismatch(clean: DataFrame, guide: DataFrame, types: tuple[str, .
     )
     return (
         rows.where(F.col("medium") == expected)
+        .groupBy("type", "rating", "medium", "show_id")
+        .agg(F.count("*").alias("_n"))
         .groupBy("type", "rating", "medium")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("show_id").alias("n_titles"))
+        .agg(F.sum("_n").alias("n_rows"), F.count("show_id").alias("n_titles"))
     )

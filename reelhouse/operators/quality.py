@@ -41,10 +41,13 @@ def distinct_rows(raw: DataFrame, columns: tuple[str, ...] = LISTING_COLUMNS) ->
 def conflicting_show_ids(raw: DataFrame, columns: tuple[str, ...] = LISTING_COLUMNS) -> DataFrame:
     """Ids with two or more distinct rows: rows, distinct versions and distinct added dates."""
     versions = distinct_rows(raw.where(F.col("show_id").isNotNull()), columns)
-    per_id = versions.groupBy("show_id").agg(
-        F.sum("n_copies").alias("n_rows"),
-        F.count("*").alias("n_versions"),
-        F.count_distinct("date_added").alias("n_dates"),
+    per_date = versions.groupBy("show_id", "date_added").agg(
+        F.sum("n_copies").alias("_rows"), F.count("*").alias("_versions")
+    )
+    per_id = per_date.groupBy("show_id").agg(
+        F.sum("_rows").alias("n_rows"),
+        F.sum("_versions").alias("n_versions"),
+        F.count("date_added").alias("n_dates"),
     )
     return per_id.where(F.col("n_versions") >= 2)
 
