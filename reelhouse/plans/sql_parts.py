@@ -1,4 +1,4 @@
-"""Reusable pieces of the reference SQL (DuckDB dialect) used to check jobs.
+"""Reusable pieces of the expected-result SQL (DuckDB dialect) that tests run to check jobs.
 
 These build SQL text from the same constants the Spark expressions use, so a
 denylist or month table is stated once.

@@ -1,4 +1,4 @@
-"""Change-feed jobs against their reference SQL, run by DuckDB over the same Parquet tables."""
+"""Change-feed jobs against their expected-result SQL, run by DuckDB over the same Parquet tables."""
 
 import pytest
 from compare import assert_same
@@ -11,10 +11,10 @@ CASES = sorted(
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, root, name):
+def test_matches_expected_sql(spark, root, name):
     assert_same(getattr(feed, name)(spark, root), root, getattr(feed, name.upper() + "_SQL"))
 
 
 @pytest.mark.parametrize("name", ["catalog_update_merge", "title_edit_bursts", "catalog_scd2_history"])
-def test_matches_reference_sql_on_odd_rows(spark, odd_root, name):
+def test_matches_expected_sql_on_odd_rows(spark, odd_root, name):
     assert_same(getattr(feed, name)(spark, odd_root), odd_root, getattr(feed, name.upper() + "_SQL"))

@@ -108,7 +108,7 @@ def test_real_files_match_csv_module(spark, root):
 
 
 def _ends_inside(line, starts_inside):
-    """Reference scan: quote state at the end of a line, read character by character."""
+    """Plain scan: quote state at the end of a line, read character by character."""
     inside, field_start, i = starts_inside, not starts_inside, 0
     while i < len(line):
         ch = line[i]
