@@ -77,11 +77,15 @@ def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     Starts from the distinct raw rows with an id; a title the feed touches is
     replaced by its winning upsert (with its ``updated_at``) or removed by a
     winning delete; other titles keep their rows with ``updated_at`` NULL.
+    Touched titles are removed before rows are de-duplicated, so the wide
+    de-duplication shuffle only carries rows that survive.
     """
-    base = catalog.where(F.col("show_id").isNotNull()).select(*LISTING_COLUMNS).distinct()
     winners = winning_changes(changes)
-    kept = base.join(winners.select("show_id"), "show_id", "left_anti").withColumn(
-        "updated_at", F.lit(None).cast("timestamp")
+    untouched = catalog.where(F.col("show_id").isNotNull()).select(*LISTING_COLUMNS)
+    kept = (
+        untouched.join(winners.select("show_id"), "show_id", "left_anti")
+        .distinct()
+        .withColumn("updated_at", F.lit(None).cast("timestamp"))
     )
     upserts = winners.where(F.col("change_type") == "upsert").select(*LISTING_COLUMNS, "updated_at")
     return kept.select(*LISTING_COLUMNS, "updated_at").unionByName(upserts)
@@ -91,10 +95,14 @@ def snapshot_diff(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     """Each title in the feed as 'added', 'noop', 'removed', 'unchanged' or 'changed'.
 
     The winning change is compared with the raw rows of its id: presence by id,
-    sameness by null-safe equality of all eleven listing columns.
+    sameness by null-safe equality of all eleven listing columns.  Only raw rows
+    of titles in the feed are read past a semi-join, so the comparison grows with
+    the feed, not the catalog.
     """
-    winners = winning_changes(changes).alias("w")
-    raw_rows = catalog.where(F.col("show_id").isNotNull()).select(*LISTING_COLUMNS).distinct().alias("r")
+    winners = winning_changes(changes)
+    touched = catalog.join(winners.select("show_id"), "show_id", "left_semi")
+    raw_rows = touched.select(*LISTING_COLUMNS).distinct().alias("r")
+    winners = winners.alias("w")
     same = [F.col(f"w.{c}").eqNullSafe(F.col(f"r.{c}")) for c in CHANGE_LISTING_COLUMNS]
     matched = winners.join(raw_rows, F.col("w.show_id") == F.col("r.show_id"), "left").groupBy(
         F.col("w.show_id").alias("show_id")
