@@ -9,6 +9,7 @@ from reelhouse.plans import catalog
 
 D1, D2, D3 = dt.date(2021, 1, 1), dt.date(2021, 1, 2), dt.date(2021, 1, 3)
 
+# Made-up listings for the test: a repeated id, a NULL id, a NULL date and a stray type spelling.
 SAMPLE = [
     ("s1", "Movie", D1),
     ("s1", "Movie", D1),
