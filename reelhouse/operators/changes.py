@@ -48,6 +48,7 @@ def late_changes(changes: DataFrame, threshold_seconds: int = 3600) -> DataFrame
 
 
 def most_edited_titles(changes: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` titles with the most distinct changes, with deletes and latest source time."""
     per_title = dedup_changes(changes).groupBy("show_id").agg(
         F.count("*").alias("n_changes"),
         F.count_if(F.col("change_type") == "delete").alias("n_deletes"),

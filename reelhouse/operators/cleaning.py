@@ -132,22 +132,27 @@ def rejected_date_rows(raw: DataFrame) -> DataFrame:
 
 
 def clean_release_year(raw: DataFrame) -> DataFrame:
+    """Each row's id and release-year text with its lenient INT value."""
     return raw.select("show_id", "release_year", lenient_int("release_year").alias("release_year_int"))
 
 
 def clean_country(raw: DataFrame, denylist: tuple[str, ...] = COUNTRY_DENYLIST) -> DataFrame:
+    """Each row's id and country with the trimmed, denylisted country."""
     return raw.select("show_id", "country", blank_denied("country", denylist).alias("country_clean"))
 
 
 def clean_duration(raw: DataFrame, denylist: tuple[str, ...] = DURATION_DENYLIST) -> DataFrame:
+    """Each row's id and duration with the trimmed, denylisted duration."""
     return raw.select("show_id", "duration", blank_denied("duration", denylist).alias("duration_clean"))
 
 
 def primary_genres(raw: DataFrame) -> DataFrame:
+    """Each row's id and genre list with its primary genre."""
     return raw.select("show_id", "listed_in", primary_genre("listed_in").alias("genre"))
 
 
 def strict_added_dates(raw: DataFrame) -> DataFrame:
+    """Each row's id and added-date text with the strictly parsed date."""
     return raw.select("show_id", "date_added", strict_date("date_added").alias("date_strict"))
 
 

@@ -72,11 +72,13 @@ def predict_genres(models: dict[str, PipelineModel], rows: DataFrame) -> DataFra
 
 
 def save_models(models: dict[str, PipelineModel], folder: str) -> None:
+    """Save each type's fitted pipeline under ``folder``, replacing earlier ones."""
     for t, model in models.items():
         model.write().overwrite().save(f"{folder}/{_slug(t)}")
 
 
 def load_models(folder: str, types: tuple[str, ...] = TITLE_TYPES) -> dict[str, PipelineModel]:
+    """Load the pipelines saved by :func:`save_models`."""
     return {t: PipelineModel.load(f"{folder}/{_slug(t)}") for t in types}
 
 

@@ -137,6 +137,7 @@ def genre_pairs(clean: DataFrame, types: tuple[str, ...] = TITLE_TYPES) -> DataF
 
 
 def top_cast_members(clean: DataFrame, k: int = 20, types: tuple[str, ...] = TITLE_TYPES) -> DataFrame:
+    """The ``k`` cast members in the most distinct titles per type, ties to the smaller name."""
     rows = of_title_types(clean, types).select("type", "show_id", F.explode(_items("cast")).alias("person"))
     counts = rows.groupBy("type", "person").agg(F.count_distinct("show_id").alias("n_titles"))
     return with_position(counts, ["type"], [F.col("n_titles").desc(), F.col("person").asc()], limit=k)
@@ -176,6 +177,7 @@ def director_cast_pairs(clean: DataFrame, min_titles: int = 3, types: tuple[str,
 
 
 def top_genres_per_country(clean: DataFrame, k: int = 3, types: tuple[str, ...] = TITLE_TYPES) -> DataFrame:
+    """The ``k`` primary genres with most distinct titles in each single country, per type."""
     rows = (
         of_title_types(clean, types)
         .where(F.col("genre").isNotNull())
@@ -268,6 +270,7 @@ def unmapped_country_items(raw: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def duration_minutes(raw: DataFrame) -> DataFrame:
+    """Each row's id and duration text with its number and unit ('min' or 'season')."""
     return raw.select(
         "show_id", "duration", duration_amount("duration").alias("amount"), duration_unit("duration").alias("unit")
     )
@@ -299,6 +302,7 @@ def duration_stats_by_genre(clean: DataFrame) -> DataFrame:
 
 
 def series_seasons_distribution(clean: DataFrame) -> DataFrame:
+    """Distinct series per season count."""
     rows = clean.where((F.col("type") == "TV Show") & (duration_unit("duration") == "season"))
     return rows.groupBy(duration_amount("duration").alias("seasons")).agg(
         F.count_distinct("show_id").alias("n_titles")

@@ -45,6 +45,7 @@ def titles_per_day(clean: DataFrame, types: tuple[str, ...] = TITLE_TYPES) -> Da
 
 
 def titles_per_release_year(clean: DataFrame, types: tuple[str, ...] = TITLE_TYPES) -> DataFrame:
+    """Distinct titles per release year, most first, ties to the earlier year."""
     counts = distinct_title_counts(clean, "release_year", types)
     return with_position(counts, ["type"], _ranked_order("release_year"))
 

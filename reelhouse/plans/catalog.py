@@ -73,10 +73,12 @@ def write_clean_partitions(clean_rows: DataFrame, path: str, source: F.Column |
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
+    """The clean catalog table at ``path`` with its ``source`` partition column."""
     return spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(path)
 
 
 def clean_table_path(spark: SparkSession, root: str) -> str:
+    """Where the clean catalog table of the listings under ``root`` lives."""
     return storage.table_path(spark, root, "catalog_clean")
 
 
@@ -108,6 +110,7 @@ WHERE date_added IS NULL OR len(string_split(date_added, ' ')) <> 3
 
 
 def parse_date_added(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's added date split into checked parts and a typed date, no row dropped."""
     return cleaning.parse_date_added(read_listings(spark, root))
 
 
@@ -130,6 +133,7 @@ FROM p
 
 
 def clean_release_year(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's release year read with the lenient integer rule."""
     return cleaning.clean_release_year(read_listings(spark, root))
 
 
@@ -139,6 +143,7 @@ CLEAN_RELEASE_YEAR_SQL = (
 
 
 def clean_country(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's country trimmed, with misplaced person names blanked."""
     return cleaning.clean_country(read_listings(spark, root))
 
 
@@ -146,6 +151,7 @@ CLEAN_COUNTRY_SQL = f"SELECT show_id, country, {COUNTRY_SQL} AS country_clean FR
 
 
 def clean_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's duration trimmed, with misplaced values blanked."""
     return cleaning.clean_duration(read_listings(spark, root))
 
 
@@ -153,6 +159,7 @@ CLEAN_DURATION_SQL = f"SELECT show_id, duration, {DURATION_SQL} AS duration_clea
 
 
 def primary_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's primary genre, the first item of its genre list."""
     return cleaning.primary_genres(read_listings(spark, root))
 
 
@@ -160,6 +167,7 @@ PRIMARY_GENRE_SQL = "SELECT show_id, listed_in, split_part(listed_in, ',', 1) AS
 
 
 def strict_date_added(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's added date parsed strictly, NULL instead of a guessed date."""
     return cleaning.strict_added_dates(read_listings(spark, root))
 
 
@@ -167,6 +175,7 @@ STRICT_DATE_ADDED_SQL = f"SELECT show_id, date_added, {strict_date_sql('date_add
 
 
 def duration_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """Each listing's duration as a number and a unit."""
     return profiles.duration_minutes(read_listings(spark, root))
 
 
@@ -177,6 +186,7 @@ DURATION_MINUTES_SQL = (
 
 
 def normalize_type(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw type spelling, the canonical type it stands for, and its rows."""
     return profiles.normalize_types(read_listings(spark, root))
 
 
@@ -204,6 +214,7 @@ def _distinct_counts_sql(key: str) -> str:
 
 
 def titles_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct titles added per day, per type, latest day first."""
     return reports.titles_per_day(clean(spark, root))
 
 
@@ -214,6 +225,7 @@ TITLES_PER_DAY_SQL = with_clean(
 
 
 def titles_per_release_year(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct titles per release year, per type, largest first."""
     return reports.titles_per_release_year(clean(spark, root))
 
 
@@ -224,6 +236,7 @@ TITLES_PER_RELEASE_YEAR_SQL = with_clean(
 
 
 def titles_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct titles per whole country value, per type, largest first."""
     return reports.titles_per_country(clean(spark, root))
 
 
@@ -234,6 +247,7 @@ TITLES_PER_COUNTRY_SQL = with_clean(
 
 
 def titles_per_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct titles per duration text, per type, largest first."""
     return reports.titles_per_duration(clean(spark, root))
 
 
@@ -244,6 +258,7 @@ TITLES_PER_DURATION_SQL = with_clean(
 
 
 def peak_day(spark: SparkSession, root: str) -> DataFrame:
+    """The day with the most listings added, per type."""
     return reports.peak_day(clean(spark, root))
 
 
@@ -256,6 +271,7 @@ PEAK_DAY_SQL = with_clean(
 
 
 def top_genres(spark: SparkSession, root: str) -> DataFrame:
+    """The ten primary genres with the most listings, per type."""
     return reports.top_genres(clean(spark, root))
 
 
@@ -325,6 +341,7 @@ FROM (SELECT DISTINCT rating FROM clean)"""
 
 
 def value_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per rating value and type, with each value's share of the type."""
     return reports.value_frequencies(clean(spark, root), "rating")
 
 
@@ -335,6 +352,7 @@ FROM (SELECT type, rating, count(*) AS n_rows FROM clean WHERE {TYPES_SQL} GROUP
 
 
 def busiest_days(spark: SparkSession, root: str) -> DataFrame:
+    """The ten days with the most distinct titles added, per type."""
     return reports.busiest_days(clean(spark, root))
 
 
@@ -351,6 +369,7 @@ WHERE position <= 10"""
 
 
 def titles_per_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct titles added per day of the week, per type."""
     return profiles.titles_per_weekday(clean(spark, root))
 
 
@@ -361,6 +380,7 @@ FROM clean WHERE {TYPES_SQL} AND effective_date IS NOT NULL GROUP BY ALL"""
 
 
 def titles_added_per_month(spark: SparkSession, root: str) -> DataFrame:
+    """Titles first added per month, with the running catalog size, per type."""
     return profiles.titles_added_per_month(clean(spark, root))
 
 
@@ -377,6 +397,7 @@ FROM (
 
 
 def yearly_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Year-over-year change in distinct titles added, per type."""
     return profiles.yearly_growth(clean(spark, root))
 
 
@@ -391,6 +412,7 @@ FROM c LEFT JOIN c AS p ON p.type = c.type AND p.added_year = c.added_year - 1""
 
 
 def release_to_added_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per number of years between release and addition, per type."""
     return profiles.release_to_added_lag(clean(spark, root))
 
 
@@ -402,6 +424,7 @@ GROUP BY ALL"""
 
 
 def release_decade_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Share of distinct titles per release decade, per type."""
     return profiles.release_decade_profile(clean(spark, root))
 
 
@@ -414,6 +437,7 @@ JOIN (SELECT type, count(DISTINCT show_id) AS total FROM clean WHERE {TYPES_SQL}
 
 
 def genre_share_by_year_added(spark: SparkSession, root: str) -> DataFrame:
+    """Each primary genre's share of the titles added each year, per type."""
     return profiles.genre_share_by_year_added(clean(spark, root))
 
 
@@ -430,6 +454,7 @@ JOIN (SELECT type, added_year, count(DISTINCT show_id) AS total FROM d GROUP BY
 
 
 def titles_per_country_item(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct titles per single country after splitting lists, per type."""
     return profiles.titles_per_country_item(clean(spark, root))
 
 
@@ -443,6 +468,7 @@ TITLES_PER_COUNTRY_ITEM_SQL = with_clean(
 
 
 def titles_per_genre_item(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct titles per listed genre and how many list it first, per type."""
     return profiles.titles_per_genre_item(clean(spark, root))
 
 
@@ -459,6 +485,7 @@ TITLES_PER_GENRE_ITEM_SQL = with_clean(
 
 
 def genre_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct titles listing both genres of a pair, per type."""
     return profiles.genre_pairs(clean(spark, root))
 
 
@@ -473,6 +500,7 @@ GROUP BY ALL"""
 
 
 def top_cast_members(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty people in the most distinct titles, per type."""
     return profiles.top_cast_members(clean(spark, root))
 
 
@@ -485,6 +513,7 @@ TOP_CAST_MEMBERS_SQL = with_clean(
 
 
 def top_directors(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty directors with the most titles and their leading genre, per type."""
     return profiles.top_directors(clean(spark, root))
 
 
@@ -505,6 +534,7 @@ FROM top LEFT JOIN g ON g.type = top.type AND g.director = top.director"""
 
 
 def director_cast_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Director and cast pairs sharing at least three distinct titles."""
     return profiles.director_cast_pairs(clean(spark, root))
 
 
@@ -519,6 +549,7 @@ WHERE n_titles >= 3"""
 
 
 def top_genres_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """The three leading primary genres in each single country, per type."""
     return profiles.top_genres_per_country(clean(spark, root))
 
 
@@ -532,6 +563,7 @@ TOP_GENRES_PER_COUNTRY_SQL = with_clean(
 
 
 def country_first_year(spark: SparkSession, root: str) -> DataFrame:
+    """The first year each single country was added, and its distinct titles."""
     return profiles.country_first_year(clean(spark, root))
 
 
@@ -544,6 +576,7 @@ GROUP BY country"""
 
 
 def country_genre_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct titles over every combination of type, country and genre, with subtotals."""
     return profiles.country_genre_cube(clean(spark, root))
 
 
@@ -559,6 +592,7 @@ FROM clean WHERE {TYPES_SQL} GROUP BY CUBE (type, country, genre)"""
 
 
 def rating_audience_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct titles per audience group and youngest age, with shares, per type."""
     return profiles.rating_audience_mix(clean(spark, root), read_rating_guide(spark, root))
 
 
@@ -573,6 +607,7 @@ JOIN (SELECT type, count(DISTINCT show_id) AS total FROM clean WHERE {TYPES_SQL}
 
 
 def rating_by_country_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct titles per country value, one column per age band."""
     return profiles.rating_by_country_pivot(clean(spark, root), read_rating_guide(spark, root))
 
 
@@ -592,6 +627,7 @@ FROM j GROUP BY country"""
 
 
 def titles_per_canonical_country(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct titles per canonical country through the alias table, per type."""
     return profiles.titles_per_canonical_country(clean(spark, root), read_country_aliases(spark, root))
 
 
@@ -604,6 +640,7 @@ GROUP BY i.type, a.country"""
 
 
 def unmapped_country_items(spark: SparkSession, root: str) -> DataFrame:
+    """Country spellings the alias table does not know, with rows and titles."""
     return profiles.unmapped_country_items(read_listings(spark, root), read_country_aliases(spark, root))
 
 
@@ -619,6 +656,7 @@ GROUP BY item
 
 
 def duration_stats_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Running-time statistics of distinct film rows per primary genre."""
     return profiles.duration_stats_by_genre(clean(spark, root))
 
 
@@ -633,6 +671,7 @@ FROM f GROUP BY genre"""
 
 
 def series_seasons_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct series per number of seasons."""
     return profiles.series_seasons_distribution(clean(spark, root))
 
 
@@ -646,6 +685,7 @@ FROM clean WHERE type = 'TV Show' AND ({duration_unit_sql('duration')}) = 'seaso
 
 
 def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls, blanks, distinct values and text lengths of every listing column."""
     return quality.column_profile(read_listings(spark, root))
 
 
@@ -659,6 +699,7 @@ COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
 
 
 def catalog_distinct_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct listing row with how many times it was delivered."""
     return quality.distinct_rows(read_listings(spark, root))
 
 
@@ -668,6 +709,7 @@ CATALOG_DISTINCT_ROWS_SQL = f"SELECT {_QUOTED_COLUMNS}, count(*) AS n_copies FRO
 
 
 def conflicting_show_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Ids listed with two or more different rows, for stewards to resolve."""
     return quality.conflicting_show_ids(read_listings(spark, root))
 
 
@@ -679,6 +721,7 @@ GROUP BY show_id HAVING count(*) >= 2
 
 
 def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of different ids with the same normalised title, type and year."""
     return quality.near_duplicate_titles(clean(spark, root))
 
 

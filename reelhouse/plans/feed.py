@@ -27,6 +27,7 @@ def _with_dedup(body: str) -> str:
 
 
 def change_feed_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """The feed with each change kept once, at its first arrival."""
     return changes.dedup_changes(read_changes(spark, root))
 
 
@@ -34,6 +35,7 @@ CHANGE_FEED_DEDUP_SQL = _DEDUP_SQL
 
 
 def late_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Changes that arrived more than an hour after the source made them."""
     return changes.late_changes(read_changes(spark, root))
 
 
@@ -45,6 +47,7 @@ FROM dedup WHERE epoch_us(received_at) - epoch_us(updated_at) > 3600000000"""
 
 
 def most_edited_titles(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty titles with the most changes."""
     return changes.most_edited_titles(read_changes(spark, root))
 
 
@@ -59,6 +62,7 @@ WHERE position <= 20"""
 
 
 def title_edit_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Each title's changes grouped into bursts split by quiet gaps of over thirty minutes."""
     return changes.edit_bursts(read_changes(spark, root))
 
 
@@ -117,6 +121,7 @@ SELECT {_QUOTED}, updated_at FROM winners WHERE change_type = 'upsert'
 
 
 def catalog_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Each title in the feed as added, removed, changed, unchanged or noop against the raw catalog."""
     return changes.snapshot_diff(read_listings(spark, root), read_changes(spark, root))
 
 

@@ -50,6 +50,7 @@ def listing_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listing_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivered file: lines, header check, good, malformed and blank records."""
     return audit_files(read_listing_lines(spark, root))
 
 

@@ -18,10 +18,12 @@ WS_RUN = "[ \\t\\n\\x0B\\f\\r]+"
 
 
 def quoted(values: tuple[str, ...]) -> str:
+    """SQL list of string literals."""
     return ", ".join("'" + v.replace("'", "''") + "'" for v in values)
 
 
 def lenient_int_sql(x: str) -> str:
+    """SQL for the lenient integer rule of ``x``."""
     digits = f"regexp_extract({x}, '^\\s*[+-]?(\\d*)', 1)"
     return (
         f"CASE WHEN regexp_matches({x}, '^\\s*[+-]?(\\d+\\.?\\d*|\\.\\d+)\\s*$') "
@@ -31,6 +33,7 @@ def lenient_int_sql(x: str) -> str:
 
 
 def month_sql(x: str) -> str:
+    """SQL for the month number of a full or three-letter English month name."""
     cases = " ".join(
         f"WHEN '{name}' THEN {i} WHEN '{name[:3]}' THEN {i}" for i, name in enumerate(MONTH_NAMES, start=1)
     )
@@ -38,10 +41,12 @@ def month_sql(x: str) -> str:
 
 
 def denied_sql(x: str, denylist: tuple[str, ...]) -> str:
+    """SQL trimming spaces from ``x`` and blanking denylisted values."""
     return f"CASE WHEN trim({x}, ' ') IN ({quoted(denylist)}) THEN NULL ELSE trim({x}, ' ') END"
 
 
 def date_sql(year: str, month: str, day: str) -> str:
+    """SQL for the date assembled from year text, month and day, as the clean catalog does."""
     m = f"coalesce({month}, {day}, 1)"
     d = f"CASE WHEN {month} IS NOT NULL AND {day} IS NOT NULL THEN {day} ELSE 1 END"
     return (
@@ -51,6 +56,7 @@ def date_sql(year: str, month: str, day: str) -> str:
 
 
 def strict_date_sql(x: str) -> str:
+    """SQL for the strict 'Month d, yyyy' date of ``x``."""
     norm = f"regexp_replace({strip_sql(x)}, '{WS_RUN}', ' ', 'g')"
     pattern = "^([A-Za-z]+) ([0-9]{1,2}),? ([0-9]{4})$"
     month = month_sql(f"regexp_extract({norm}, '{pattern}', 1)")
@@ -63,6 +69,7 @@ def strict_date_sql(x: str) -> str:
 
 
 def duration_unit_sql(x: str) -> str:
+    """SQL for the duration unit of ``x``."""
     text = f"lower({strip_sql(x)})"
     pattern = "^([0-9]+)[ \\t\\n\\x0B\\f\\r]*(min|seasons?)$"
     return (
@@ -72,6 +79,7 @@ def duration_unit_sql(x: str) -> str:
 
 
 def duration_amount_sql(x: str) -> str:
+    """SQL for the duration amount of ``x``."""
     text = f"lower({strip_sql(x)})"
     pattern = "^([0-9]+)[ \\t\\n\\x0B\\f\\r]*(min|seasons?)$"
     return (

@@ -13,4 +13,5 @@ from pyspark import cloudpickle
 
 
 def ship_with_tasks(module_name: str) -> None:
+    """Pickle the named module's functions by value when tasks are sent to executors."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -30,6 +30,7 @@ CHANGE_LISTING_COLUMNS = LISTING_COLUMNS[1:]
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` in the folder ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
@@ -55,8 +56,10 @@ def read_listing_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_rating_guide(spark: SparkSession, root: str) -> DataFrame:
+    """The maturity rating guide."""
     return read_table(spark, root, "rating_guide")
 
 
 def read_country_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """The country spelling aliases."""
     return read_table(spark, root, "country_aliases")

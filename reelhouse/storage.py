@@ -44,6 +44,7 @@ def workspace(spark: SparkSession, source_root: str) -> str:
 
 
 def table_path(spark: SparkSession, source_root: str, name: str) -> str:
+    """Folder of the table ``name`` derived from the catalog under ``source_root``."""
     return f"{workspace(spark, source_root)}/tables/{name}"
 
 

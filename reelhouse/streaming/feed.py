@@ -162,6 +162,7 @@ def merge_feed(
 
 
 def read_change_log(spark: SparkSession, change_log: str, feed_schema: T.StructType) -> DataFrame:
+    """The change log written by :func:`merge_feed`, empty if nothing was logged yet."""
     return _read_or_empty(spark, change_log, feed_schema)
 
 
