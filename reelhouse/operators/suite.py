@@ -32,12 +32,8 @@ SUITE_REPORTS = (
 SUITE_COLUMNS = ("report", "type", "key", "n_titles", "position")
 
 
-def report_suite(clean: DataFrame, types: tuple[str, ...] = TITLE_TYPES, top_k: int = 10) -> DataFrame:
-    """``(report, type, key, n_titles, position)`` for the six reports of each type.
-
-    ``key`` is the group value as text (dates ``yyyy-MM-dd``), NULL for a NULL
-    group; ``peak_day`` keeps position 1 and ``top_genres`` positions 1 to ``top_k``.
-    """
+def suite_counts(clean: DataFrame, types: tuple[str, ...] = TITLE_TYPES) -> DataFrame:
+    """One row per report, type and key with ``n_titles``, from one grouped pass."""
     rows = of_title_types(clean, types).select("type", "show_id", *_KEYS)
     sets = [["type", key, "show_id"] for key in _KEYS]
     per_id = rows.groupingSets(sets, "type", *_KEYS, "show_id").agg(
@@ -62,10 +58,19 @@ def report_suite(clean: DataFrame, types: tuple[str, ...] = TITLE_TYPES, top_k:
         .when(F.col("_set") == "duration", F.array(F.lit("titles_per_duration")))
         .otherwise(F.array(F.lit("top_genres")))
     )
-    counted = per_key.select("*", report.alias("report")).withColumn(
+    return per_key.select("*", report.alias("report")).withColumn(
         "n_titles",
         F.when(F.col("report").isin("peak_day", "top_genres"), F.col("_listings")).otherwise(F.col("_distinct")),
     )
+
+
+def report_suite(clean: DataFrame, types: tuple[str, ...] = TITLE_TYPES, top_k: int = 10) -> DataFrame:
+    """``(report, type, key, n_titles, position)`` for the six reports of each type.
+
+    ``key`` is the group value as text (dates ``yyyy-MM-dd``), NULL for a NULL
+    group; ``peak_day`` keeps position 1 and ``top_genres`` positions 1 to ``top_k``.
+    """
+    counted = suite_counts(clean, types)
     by_day = F.col("report") == "titles_per_day"
     order = [
         F.when(by_day, F.lit(0)).otherwise(F.col("n_titles")).desc(),

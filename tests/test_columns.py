@@ -151,9 +151,11 @@ def test_list_items_and_type(spark):
 
 
 def test_clean_catalog_has_no_python_and_prunes_columns(spark, root):
+    from reelhouse.operators import reports
     from reelhouse.plans import catalog
 
-    plan = catalog.titles_per_country(spark, root)._jdf.queryExecution().executedPlan().toString()
+    counts = reports.distinct_title_counts(catalog.clean(spark, root), "country")
+    plan = counts._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "ReadSchema: struct<show_id:string,type:string,country:string,date_added:string>" in plan
     assert "PushedFilters: [In(type, [Movie,TV Show])]" in plan

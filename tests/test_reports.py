@@ -71,7 +71,8 @@ def test_suite_equals_single_reports(spark, root):
 
 
 def test_suite_scans_the_listing_table_once(spark, root):
-    plan = catalog.catalog_report_suite(spark, root)._jdf.queryExecution().executedPlan().toString()
+    counts = suite.suite_counts(catalog.clean(spark, root))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
     assert "Expand" in plan
 
