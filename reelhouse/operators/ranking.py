@@ -67,7 +67,8 @@ def number_in_order(
     """Number rows from 1 within each ``by`` group in ``order`` without gathering a group in one task.
 
     Rows are range-partitioned and sorted on ``by`` then ``order`` (a total
-    order), so every task holds a contiguous run of the ordering.  Each row's
+    order), so every task holds a contiguous run of the ordering; adaptive
+    execution may merge neighbouring ranges, which keeps them contiguous.  Each row's
     position is its index within its task plus the rows of the same group in
     earlier tasks, taken from a summary of one row per (task, group).  Groups
     are contiguous in the ordering, so that summary has at most (tasks +
@@ -75,11 +76,9 @@ def number_in_order(
     The numbered rows are checkpointed once, so the summary and the rows it
     completes are the very same partitions even if a task is recomputed.
     """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in by] + list(order)
     tagged = cut_lineage(
-        df.repartitionByRange(parts, *keys)
+        df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_row", F.monotonically_increasing_id())
         .withColumns(
