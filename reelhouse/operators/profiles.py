@@ -332,3 +332,24 @@ def rating_type_mismatch(clean: DataFrame, guide: DataFrame, types: tuple[str, .
         .groupBy("type", "rating", "medium")
         .agg(F.sum("_n").alias("n_rows"), F.count("show_id").alias("n_titles"))
     )
+
+
+def titles_per_region(clean: DataFrame, aliases: DataFrame, types: tuple[str, ...] = TITLE_TYPES) -> DataFrame:
+    """Distinct titles per type and world region of the countries they list (NULL for unknown spellings)."""
+    rows = of_title_types(clean, types).select("type", "show_id", F.explode(_items("country")).alias("item"))
+    lookup = aliases.select(F.col("alias").alias("item"), "region")
+    per_title = rows.join(lookup, "item", "left").groupBy("type", "region", "show_id").agg(F.count("*").alias("_n"))
+    return per_title.groupBy("type", "region").agg(F.count("show_id").alias("n_titles"))
+
+
+def cast_size_distribution(clean: DataFrame, types: tuple[str, ...] = TITLE_TYPES) -> DataFrame:
+    """Listings and distinct titles per number of distinct cast members, per type (0 for no cast)."""
+    size = F.coalesce(F.size(_items("cast")), F.lit(0)).cast("int")
+    per_title = (
+        of_title_types(clean, types)
+        .groupBy("type", size.alias("cast_size"), "show_id")
+        .agg(F.count("*").alias("_n"))
+    )
+    return per_title.groupBy("type", "cast_size").agg(
+        F.sum("_n").alias("n_rows"), F.count("show_id").alias("n_titles")
+    )

@@ -849,3 +849,28 @@ FROM clean c JOIN rating_guide g ON g.rating = c.rating
 WHERE {TYPES_SQL} AND g.medium = CASE WHEN c.type = 'Movie' THEN 'tv' ELSE 'film' END
 GROUP BY ALL"""
 )
+
+
+def titles_per_region(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct titles per world region of their listed countries, per type."""
+    return profiles.titles_per_region(clean(spark, root), read_country_aliases(spark, root))
+
+
+TITLES_PER_REGION_SQL = with_clean(
+    f"""SELECT i.type, a.region, count(DISTINCT i.show_id) AS n_titles
+FROM (SELECT type, show_id, unnest({items_sql('country')}) AS item FROM clean WHERE {TYPES_SQL}) i
+LEFT JOIN country_aliases a ON a.alias = i.item
+GROUP BY i.type, a.region"""
+)
+
+
+def cast_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Listings and distinct titles per cast size, per type."""
+    return profiles.cast_size_distribution(clean(spark, root))
+
+
+CAST_SIZE_DISTRIBUTION_SQL = with_clean(
+    f"""SELECT type, CAST(coalesce(len({items_sql('"cast"')}), 0) AS INTEGER) AS cast_size,
+  count(*) AS n_rows, count(DISTINCT show_id) AS n_titles
+FROM clean WHERE {TYPES_SQL} GROUP BY ALL"""
+)
