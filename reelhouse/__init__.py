@@ -17,4 +17,4 @@ Subpackages:
 * ``streaming``  Structured Streaming jobs over the listing change feed
 """
 
-__version__ = "0.1.2"
+__version__ = "0.1.3"

@@ -170,6 +170,21 @@ def strict_date(c: Column | str) -> Column:
     return F.when(text.rlike(pattern) & month.isNotNull(), joined.try_cast("date"))
 
 
+_MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_hour(c: Column | str) -> Column:
+    """Start of the UTC hour holding the timestamp, whatever the session time zone."""
+    micros = F.unix_micros(_col(c))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
+
+
+def utc_date(c: Column | str) -> Column:
+    """The UTC calendar date of the timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / _MICROS_PER_DAY).cast("int"))
+
+
 def primary_genre(c: Column | str) -> Column:
     """The genre list up to, not including, its first comma; untrimmed."""
     return F.substring_index(_col(c), ",", 1)

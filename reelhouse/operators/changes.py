@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.functions.columns import utc_date
 from reelhouse.operators.ranking import global_top
 from reelhouse.sources.tables import CHANGE_LISTING_COLUMNS, LISTING_COLUMNS
 
@@ -227,7 +228,7 @@ def arrival_delay_by_day(changes: DataFrame, late_seconds: int = 3600) -> DataFr
     seconds from ``updated_at`` to ``received_at``.
     """
     delay = F.floor((F.unix_micros("received_at") - F.unix_micros("updated_at")) / 1_000_000)
-    rows = dedup_changes(changes).select(F.to_date("updated_at").alias("day"), delay.alias("_delay"))
+    rows = dedup_changes(changes).select(utc_date("updated_at").alias("day"), delay.alias("_delay"))
     return rows.groupBy("day").agg(
         F.count("*").alias("n_changes"),
         F.count_if(F.col("_delay") > late_seconds).alias("n_late"),

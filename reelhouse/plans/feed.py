@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse import storage
+from reelhouse.functions.columns import utc_hour
 from reelhouse.operators import changes
 from reelhouse.sources.tables import LISTING_COLUMNS, read_changes, read_listings
 
@@ -160,13 +161,14 @@ def feed_hours(spark: SparkSession, root: str) -> DataFrame:
     """Batch form of the hourly change counts: distinct change ids per hour and change type."""
     return (
         read_changes(spark, root)
-        .groupBy(F.date_trunc("hour", "updated_at").alias("window_start"), "change_type")
+        .groupBy(utc_hour("updated_at").alias("window_start"), "change_type")
         .agg(F.count_distinct("change_id").alias("n_changes"))
     )
 
 
 FEED_HOURS_SQL = """
-SELECT date_trunc('hour', updated_at) AS window_start, change_type, count(DISTINCT change_id) AS n_changes
+SELECT to_timestamp(epoch_us(updated_at) // 3600000000 * 3600) AS window_start, change_type,
+  count(DISTINCT change_id) AS n_changes
 FROM catalog_updates GROUP BY ALL
 """
 
@@ -177,7 +179,7 @@ def change_arrival_delay(spark: SparkSession, root: str) -> DataFrame:
 
 
 CHANGE_ARRIVAL_DELAY_SQL = _with_dedup(
-    """SELECT CAST(updated_at AS DATE) AS day, count(*) AS n_changes,
+    """SELECT CAST(timezone('UTC', updated_at) AS DATE) AS day, count(*) AS n_changes,
   count(*) FILTER (WHERE floor((epoch_us(received_at) - epoch_us(updated_at)) / 1000000) > 3600) AS n_late,
   avg(floor((epoch_us(received_at) - epoch_us(updated_at)) / 1000000)) AS avg_delay_seconds,
   CAST(max(floor((epoch_us(received_at) - epoch_us(updated_at)) / 1000000)) AS BIGINT) AS max_delay_seconds

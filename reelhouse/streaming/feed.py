@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelhouse.functions.columns import utc_hour
 from reelhouse.operators import changes, cleaning, suite
 
 
@@ -87,7 +88,7 @@ def hourly_change_counts(stream: DataFrame) -> DataFrame:
     Deliveries are de-duplicated on (change id, hour, change type), exactly the
     pairs a distinct count per group needs, so a redelivery is counted once.
     """
-    hourly = stream.select("change_id", "change_type", F.date_trunc("hour", "updated_at").alias("window_start"))
+    hourly = stream.select("change_id", "change_type", utc_hour("updated_at").alias("window_start"))
     once = hourly.dropDuplicates(["change_id", "window_start", "change_type"])
     return once.groupBy("window_start", "change_type").agg(F.count("*").alias("n_changes"))
 
