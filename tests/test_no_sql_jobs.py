@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.columns import list_items
 from reelhouse.operators import cleaning, graph
 from reelhouse.plans import catalog, listing_files, text
-from reelhouse.sources.listing_csv import LISTING_SCHEMA, parse_lines_default_dialect
+from reelhouse.sources.listing_csv import LISTING_SCHEMA, parse_lines_default_dialect, read_csv_listing
 from reelhouse.sources.tables import read_listing_lines
 
 
@@ -33,7 +33,7 @@ def test_near_duplicate_titles_match_python(spark, root):
     assert got == want
 
 
-def test_default_dialect_equals_spark_csv_reader_on_written_files(spark, root):
+def test_default_dialect_lines_equal_csv_files_read_from_disk(spark, root):
     lines = read_listing_lines(spark, root).orderBy("file_name", "line_no").collect()
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     names = {}
@@ -42,7 +42,7 @@ def test_default_dialect_equals_spark_csv_reader_on_written_files(spark, root):
     for i, (name, body) in enumerate(sorted(names.items())):
         with open(os.path.join(folder, f"f{i}.csv"), "w", encoding="utf-8", newline="") as out:
             out.write("\n".join(body) + "\n")
-    read = spark.read.schema(LISTING_SCHEMA).options(header="true").csv(folder)
+    read = read_csv_listing(spark, folder)
     parsed = parse_lines_default_dialect(read_listing_lines(spark, root)).drop("file_name", "line_no")
     cols = list(LISTING_SCHEMA.fieldNames())
 
