@@ -288,7 +288,8 @@ def catalog_report_suite(spark: SparkSession, root: str) -> DataFrame:
     return suite.report_suite(clean(spark, root))
 
 
-def _suite_sql(source: str) -> str:
+def report_suite_sql(source: str) -> str:
+    """SQL for the twelve reports over the clean-catalog-shaped relation ``source``."""
     parts = []
     for name, key, distinct, order in (
         ("titles_per_day", "effective_date", True, "effective_date DESC NULLS LAST"),
@@ -309,7 +310,7 @@ def _suite_sql(source: str) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-CATALOG_REPORT_SUITE_SQL = with_clean(_suite_sql("clean"))
+CATALOG_REPORT_SUITE_SQL = with_clean(report_suite_sql("clean"))
 
 
 def strict_report_suite(spark: SparkSession, root: str) -> DataFrame:
@@ -324,7 +325,7 @@ WITH strict AS (
     {strict_date_sql('date_added')} AS effective_date
   FROM catalog_raw
 )
-{_suite_sql('strict')}
+{report_suite_sql('strict')}
 """
 
 

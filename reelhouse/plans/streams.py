@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelhouse import __version__, storage
-from reelhouse.plans.catalog import _suite_sql
+from reelhouse.plans.catalog import report_suite_sql
 from reelhouse.plans.feed import CATALOG_UPDATE_MERGE_SQL, FEED_HOURS_SQL
 from reelhouse.plans.sql_parts import CATALOG_CLEAN_SQL
 from reelhouse.sources.tables import read_changes, read_listings
@@ -44,7 +44,7 @@ def changes_per_hour_watermarked(spark: SparkSession, root: str) -> DataFrame:
     folder = _stream_folder(spark, root, "changes_per_hour_watermarked")
     stream, _ = _feed(spark, root)
     streams.run_watermarked_hourly_counts(stream, f"{folder}/table", f"{folder}/checkpoint")
-    return streams._read_or_empty(spark, f"{folder}/table", streams.HOURLY_SCHEMA).select(
+    return streams.read_or_empty(spark, f"{folder}/table", streams.HOURLY_SCHEMA).select(
         "window_start", "change_type", "n_changes"
     )
 
@@ -84,5 +84,5 @@ _MERGED_CTE = _MERGED[len("WITH ") :] if _MERGED.startswith("WITH ") else _MERGE
 LIVE_REPORT_SUITE_SQL = (
     "WITH " + _MERGED_CTE.replace("\nSELECT ", "\n, merged AS (SELECT ", 1) + ")"
     + f",\nclean AS ({CATALOG_CLEAN_SQL.replace('FROM catalog_raw', 'FROM merged')})\n"
-    + _suite_sql("clean")
+    + report_suite_sql("clean")
 )

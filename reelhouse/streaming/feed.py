@@ -64,7 +64,8 @@ def _run(
     query.awaitTermination()
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty table of ``schema`` when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
@@ -164,7 +165,7 @@ def merge_feed(
 
 def read_change_log(spark: SparkSession, change_log: str, feed_schema: T.StructType) -> DataFrame:
     """The change log written by :func:`merge_feed`, empty if nothing was logged yet."""
-    return _read_or_empty(spark, change_log, feed_schema)
+    return read_or_empty(spark, change_log, feed_schema)
 
 
 def live_reports(
