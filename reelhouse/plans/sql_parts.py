@@ -101,11 +101,12 @@ DURATION_SQL = denied_sql("duration", DURATION_DENYLIST)
 
 _TOKENS = "string_split(new_date, ' ')"
 
-# The clean catalog: raw rows whose added date has three tokens, typed and cleaned.
-CATALOG_CLEAN_SQL = f"""
+def catalog_clean_sql(source: str = "catalog_raw") -> str:
+    """The clean catalog of the raw listings in ``source``: rows whose added date has three tokens, typed and cleaned."""
+    return f"""
 WITH dated AS (
   SELECT *, CASE WHEN len(string_split(date_added, ' ')) = 3 THEN date_added END AS new_date
-  FROM catalog_raw
+  FROM {source}
 ), parts AS (
   SELECT *,
     {month_sql(_TOKENS + "[1]")} AS month,
@@ -122,6 +123,9 @@ FROM parts
 """
 
 
+CATALOG_CLEAN_SQL = catalog_clean_sql()
+
+
 def with_clean(body: str) -> str:
     """``body`` with the clean catalog available as ``clean``."""
     text = body.lstrip()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reelhouse import __version__, storage
 from reelhouse.plans.catalog import report_suite_sql
 from reelhouse.plans.feed import CATALOG_UPDATE_MERGE_SQL, FEED_HOURS_SQL
-from reelhouse.plans.sql_parts import CATALOG_CLEAN_SQL
+from reelhouse.plans.sql_parts import catalog_clean_sql
 from reelhouse.sources.tables import read_changes, read_listings
 from reelhouse.streaming import feed as streams
 
@@ -78,11 +78,8 @@ def live_report_suite(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/reports")
 
 
-_MERGED = CATALOG_UPDATE_MERGE_SQL.strip()
-_MERGED_CTE = _MERGED[len("WITH ") :] if _MERGED.startswith("WITH ") else _MERGED
-
-LIVE_REPORT_SUITE_SQL = (
-    "WITH " + _MERGED_CTE.replace("\nSELECT ", "\n, merged AS (SELECT ", 1) + ")"
-    + f",\nclean AS ({CATALOG_CLEAN_SQL.replace('FROM catalog_raw', 'FROM merged')})\n"
-    + report_suite_sql("clean")
-)
+LIVE_REPORT_SUITE_SQL = f"""
+WITH merged AS ({CATALOG_UPDATE_MERGE_SQL}),
+clean AS ({catalog_clean_sql("merged")})
+{report_suite_sql("clean")}
+"""
