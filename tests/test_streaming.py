@@ -34,16 +34,15 @@ def _rows(df, columns):
 
 def test_merge_is_independent_of_batches_and_restarts(spark, root, work):
     schema = read_changes(spark, root).schema
+    table = pq.read_table(os.path.join(root, "catalog_updates.parquet"))
+    step = -(-table.num_rows // 5)
     incoming = os.path.join(work, "incoming")
-    os.makedirs(incoming)
-    staged = os.path.join(work, "staged")
-    os.makedirs(staged)
-    names = _split_feed(root, staged, 5)
     log, ck = os.path.join(work, "log"), os.path.join(work, "ck")
-    for group in (names[:2], names[2:]):
-        for name in group:
-            os.link(name, os.path.join(incoming, os.path.basename(name)))
-        stream = streams.feed_stream(spark, incoming, schema, max_files_per_trigger=1)
+    for group in ((0, 1), (2, 3, 4)):
+        for i in group:
+            os.makedirs(os.path.join(incoming, f"d{i}"))
+            pq.write_table(table.slice(i * step, step), os.path.join(incoming, f"d{i}", "part.parquet"))
+        stream = streams.feed_stream(spark, os.path.join(incoming, "*"), schema, max_files_per_trigger=1)
         streams.merge_feed(stream, log, ck)
     assert len([d for d in os.listdir(log) if d.startswith("batch_id=")]) == 5
     current = streams.current_catalog(read_listings(spark, root), streams.read_change_log(spark, log, schema))
@@ -67,18 +66,17 @@ def test_replaying_a_batch_changes_nothing(spark, root, work):
 
 def test_hourly_counts_survive_restart(spark, root, work):
     schema = read_changes(spark, root).schema
+    table = pq.read_table(os.path.join(root, "catalog_updates.parquet"))
+    step = -(-table.num_rows // 4)
     incoming = os.path.join(work, "incoming")
-    os.makedirs(incoming)
-    names = _split_feed(root, incoming, 4)
-    table, ck = os.path.join(work, "hours"), os.path.join(work, "ck")
-    hidden = names[2:]
-    for name in hidden:
-        os.rename(name, name + ".later")
-    streams.run_hourly_change_counts(streams.feed_stream(spark, incoming, schema, "*.parquet", 1), table, ck)
-    for name in hidden:
-        os.rename(name + ".later", name)
-    streams.run_hourly_change_counts(streams.feed_stream(spark, incoming, schema, "*.parquet", 1), table, ck)
-    got = spark.read.parquet(table)
+    hours, ck = os.path.join(work, "hours"), os.path.join(work, "ck")
+    for group in ((0, 1), (2, 3)):
+        for i in group:
+            os.makedirs(os.path.join(incoming, f"d{i}"))
+            pq.write_table(table.slice(i * step, step), os.path.join(incoming, f"d{i}", "part.parquet"))
+        stream = streams.feed_stream(spark, os.path.join(incoming, "*"), schema, "*.parquet", 1)
+        streams.run_hourly_change_counts(stream, hours, ck)
+    got = spark.read.parquet(hours)
     want = (
         read_changes(spark, root)
         .groupBy(F.date_trunc("hour", "updated_at").alias("window_start"), "change_type")
@@ -129,3 +127,32 @@ def test_watermarked_counts_never_exceed_exact_counts(spark, root, work):
     assert got, "some hours must close"
     for key, n in got.items():
         assert n <= exact[key]
+
+
+def test_watermark_drops_changes_later_than_the_allowance(spark, root, work):
+    import datetime as dt
+
+    schema = read_changes(spark, root).schema
+    incoming = os.path.join(work, "incoming")
+    os.makedirs(incoming)
+    base = dt.datetime(2021, 11, 1, 12, 0, 0)
+
+    # Made-up changes for the test: one batch reaching 12:00, then one change 5 hours
+    # behind (beyond the 2-hour allowance) and one 30 minutes behind (within it).
+    def write(name, rows):
+        df = spark.createDataFrame(
+            [(cid, "s9", "upsert", ts, ts) + (None,) * 11 for cid, ts in rows],
+            schema,
+        )
+        df.coalesce(1).write.parquet(os.path.join(incoming, name))
+
+    write("a", [(1, base - dt.timedelta(hours=6)), (2, base)])
+    table, ck = os.path.join(work, "hours"), os.path.join(work, "ck")
+    watched = os.path.join(incoming, "*")
+    streams.run_watermarked_hourly_counts(streams.feed_stream(spark, watched, schema, "*.parquet", 1), table, ck)
+    write("b", [(3, base - dt.timedelta(hours=5)), (4, base - dt.timedelta(minutes=30)), (5, base + dt.timedelta(hours=4))])
+    streams.run_watermarked_hourly_counts(streams.feed_stream(spark, watched, schema, "*.parquet", 1), table, ck)
+    got = {r.window_start: r.n_changes for r in streams.read_or_empty(spark, table, streams.HOURLY_SCHEMA).collect()}
+    assert got.get(base - dt.timedelta(hours=6)) == 1
+    assert base - dt.timedelta(hours=5) not in got
+    assert got.get(base - dt.timedelta(hours=1)) == 1
