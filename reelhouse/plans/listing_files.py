@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelhouse import storage
 from reelhouse.operators import cleaning
@@ -17,6 +18,19 @@ def listing_csv_default_dialect_ingest(spark: SparkSession, root: str) -> DataFr
     return parse_lines_default_dialect(read_listing_lines(spark, root))
 
 
+RECORDS_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        *[T.StructField(c, T.StringType()) for c in LISTING_COLUMNS],
+        T.StructField("n_fields", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
+
 def ingest_strict(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Parse partner files as RFC 4180 and write the good records and the quarantine in one pass.
 
@@ -38,8 +52,9 @@ def ingest_strict(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     )
     path = storage.table_path(spark, root, "listing_records")
     tagged.write.mode("overwrite").partitionBy("status").parquet(path)
-    records = spark.read.parquet(f"{path}/status=good").select("file_name", "line_no", *LISTING_COLUMNS)
-    quarantine = spark.read.parquet(f"{path}/status=bad").select("file_name", "line_no", "n_fields", "reason", "text")
+    table = spark.read.schema(RECORDS_SCHEMA).parquet(path)
+    records = table.where(F.col("status") == "good").select("file_name", "line_no", *LISTING_COLUMNS)
+    quarantine = table.where(F.col("status") == "bad").select("file_name", "line_no", "n_fields", "reason", "text")
     return records, quarantine
 
 

@@ -135,3 +135,19 @@ def test_transition_matches_character_scan(spark, root):
     got = {r.line: r.code for r in df.select("line", transition_code("line").alias("code")).collect()}
     for line in lines:
         assert got[line] == int(_ends_inside(line, False)) + 2 * int(_ends_inside(line, True)), repr(line)
+
+
+def test_ingest_without_malformed_records(spark):
+    import os
+    import tempfile
+
+    from reelhouse.plans import listing_files
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up delivery for the test: one well-formed record and nothing to quarantine.
+    rows = [("f.csv", 1, LISTING_HEADER), ("f.csv", 2, 's1,Movie,T,D,C,Peru,"May 5, 2020",2019,PG,90 min,Drama,ok')]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    lines.coalesce(1).write.parquet(os.path.join(root, "listing_files.parquet"))
+    good, bad = listing_files.ingest_strict(spark, root)
+    assert [(r.show_id, r.date_added) for r in good.collect()] == [("s1", "May 5, 2020")]
+    assert bad.count() == 0
