@@ -98,7 +98,7 @@ def rejected_date_rows(spark: SparkSession, root: str) -> DataFrame:
     rejected = cleaning.rejected_date_rows(read_listings(spark, root))
     path = storage.table_path(spark, root, "quarantine_rejected_dates")
     rejected.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 REJECTED_DATE_ROWS_SQL = f"""

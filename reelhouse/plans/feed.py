@@ -85,7 +85,7 @@ def catalog_scd2_history(spark: SparkSession, root: str) -> DataFrame:
     history = changes.scd2_history(read_changes(spark, root))
     path = storage.table_path(spark, root, "catalog_history")
     history.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
 
 
 CATALOG_SCD2_HISTORY_SQL = _with_dedup(
@@ -102,7 +102,7 @@ def catalog_update_merge(spark: SparkSession, root: str) -> DataFrame:
     current = changes.apply_changes(read_listings(spark, root), read_changes(spark, root))
     path = storage.table_path(spark, root, "catalog_current")
     current.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(current.schema).parquet(path)
 
 
 _QUOTED = ", ".join(f'"{c}"' for c in LISTING_COLUMNS)

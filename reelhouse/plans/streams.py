@@ -8,6 +8,7 @@ again: changes already applied are never applied twice, new files are picked up.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from reelhouse import __version__, storage
 from reelhouse.plans.catalog import report_suite_sql
@@ -18,6 +19,16 @@ from reelhouse.streaming import feed as streams
 
 FEED_FILE = "catalog_updates.parquet"
 
+SUITE_SCHEMA = T.StructType(
+    [
+        T.StructField("report", T.StringType()),
+        T.StructField("type", T.StringType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("n_titles", T.LongType()),
+        T.StructField("position", T.IntegerType()),
+    ]
+)
+
 
 def _stream_folder(spark: SparkSession, root: str, job: str) -> str:
     return f"{storage.workspace(spark, root)}/streams/v{__version__}/{job}"
@@ -33,7 +44,7 @@ def changes_per_hour_stream(spark: SparkSession, root: str) -> DataFrame:
     folder = _stream_folder(spark, root, "changes_per_hour")
     stream, _ = _feed(spark, root)
     streams.run_hourly_change_counts(stream, f"{folder}/table", f"{folder}/checkpoint")
-    return spark.read.schema(streams.HOURLY_SCHEMA).parquet(f"{folder}/table")
+    return streams.read_or_empty(spark, f"{folder}/table", streams.HOURLY_SCHEMA)
 
 
 CHANGES_PER_HOUR_STREAM_SQL = FEED_HOURS_SQL
@@ -57,7 +68,7 @@ def catalog_update_stream_merge(spark: SparkSession, root: str) -> DataFrame:
     log = streams.read_change_log(spark, f"{folder}/change_log", schema)
     current = streams.current_catalog(read_listings(spark, root), log)
     current.write.mode("overwrite").parquet(f"{folder}/current")
-    return spark.read.parquet(f"{folder}/current")
+    return spark.read.schema(current.schema).parquet(f"{folder}/current")
 
 
 CATALOG_UPDATE_STREAM_MERGE_SQL = CATALOG_UPDATE_MERGE_SQL
@@ -75,7 +86,7 @@ def live_report_suite(spark: SparkSession, root: str) -> DataFrame:
         f"{folder}/reports",
         f"{folder}/checkpoint",
     )
-    return spark.read.parquet(f"{folder}/reports")
+    return streams.read_or_empty(spark, f"{folder}/reports", SUITE_SCHEMA)
 
 
 LIVE_REPORT_SUITE_SQL = f"""
