@@ -3,26 +3,31 @@
 A cluster names one folder every executor can reach in ``spark.checkpoint.dir``.
 Jobs write their output tables, streaming checkpoints and models below it, so
 that lost executors never take state with them and lineage can be cut with
-``DataFrame.checkpoint()``.  Nothing here falls back to a machine-local folder.
+``DataFrame.checkpoint()``.  Only a session that runs on one machine (master
+``local`` or ``local[N]``) may leave it unset; it then gets a temporary folder.
 """
 
 from __future__ import annotations
 
 import hashlib
+import tempfile
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir``; a temporary one for a local session without it."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelhouse-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -60,3 +65,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new folder name below the shared folder for one intermediate table of one run."""
+    return f"{shared_root(spark)}/reelhouse/scratch/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table of this run in the shared folder and read it back.
+
+    Like a checkpoint this cuts lineage and survives lost executors, but it
+    stays columnar: readers prune columns and push filters into the scan.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
