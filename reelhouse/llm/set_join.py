@@ -28,7 +28,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.words import list_array, mix, shingle_sets, slices
@@ -150,7 +150,7 @@ def _subset_entries(values: np.ndarray, boundary: int, percent: int) -> tuple[np
 
 
 def _enter(width: int, percent: int, boundary: int, counts: np.ndarray):
-    """Each set's subsets (flag: for a partner of its own size) and list rows (flag: also when it is the smaller set)."""
+    """The keys under which each set meets others: its subsets (flag: for a partner of its own size) and its rarest shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -173,7 +173,7 @@ def _enter(width: int, percent: int, boundary: int, counts: np.ndarray):
                     if compatible(size, max(size, boundary + 1), percent):
                         rarest = np.argsort(frequency[start:end], kind="stable")[: list_rows(size, percent)]
                         keys.append(own[rarest]), kinds.append(("list", len(rarest)))
-                        flags.append(np.arange(len(rarest)) <= size - overlap_needed(size, size, percent))
+                        flags.append(np.zeros(len(rarest), bool))
                         ids.append(set_id), sizes.append(size)
                 if keys:
                     repeats = np.array([n for _, n in kinds])
@@ -205,8 +205,39 @@ def _whole_sets(width: int):
 # ---------------------------------------------------------------- the join
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose whole sets reach the threshold."""
+def _promising(shared: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` that share enough of their lists, from one row per pair and shared list.
+
+    A set lists its ``p`` rarest shingles.  Of two sets, take the one whose
+    list ends first in the order of rarity: all it shares beyond its listed
+    shingles is at most its size less ``p``, and the rest of the needed overlap
+    must show in shared lists.
+    """
+
+    def divided_up(dividend: Column, divisor: int) -> Column:
+        return F.ceil(dividend / F.lit(divisor))
+
+    def least_shared(size: Column) -> Column:
+        return F.col("_needed") - divided_up(percent * size, 100) + 1
+
+    counted = shared.groupBy("a", "b").agg(
+        F.count("*").alias("_shared"), F.max("size_a").alias("size_a"), F.max("size_b").alias("size_b")
+    )
+    return (
+        counted.where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+        .withColumn("_needed", divided_up(percent * (F.col("size_a") + F.col("size_b")), 100 + percent))
+        .where(F.col("_shared") >= F.least(least_shared(F.col("size_a")), least_shared(F.col("size_b"))))
+        .select("a", "b")
+    )
+
+
+def _linked(pairs: DataFrame, documents: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose whole sets reach the threshold; only texts in a pair are read again."""
+    pairs = written(pairs, "shingle-pairs")
+    members = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
+    needed = classes.join(members, "set_id", "left_semi").select("doc_id")
+    texts = documents.join(needed, "doc_id", "left_semi").select("text")
+    sets = written(texts.mapInArrow(_whole_sets(width), "set_id long, shingles array<long>"), "shingle-sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("_a"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("_b"))
     common = F.size(F.array_intersect("_a", "_b"))
@@ -247,28 +278,25 @@ def near_duplicate_classes(documents: DataFrame, percent: int = 80, width: int =
     entries = documents.select("text").mapInArrow(_enter(width, percent, boundary, counts), ENTRIES)
     group = Window.partitionBy("kind", "key")
     met = (
-        entries.withColumn("lead", F.min("set_id").over(group))
+        entries.withColumn("lead", F.min(F.struct("set_id", "size")).over(group))
         .withColumn("last", F.max("set_id").over(group))
         .withColumn("mixed", F.min("size").over(group) != F.max("size").over(group))
-        .where(F.col("lead") != F.col("last"))
-        .drop("last")
+        .where(F.col("lead.set_id") != F.col("last"))
+        .select("kind", "key", "set_id", "size", "flag", "mixed", F.col("lead.set_id").alias("lead"), F.col("lead.size").alias("lead_size"))
     )
     met = written(met, "shingle-matches")
-    by_subset = met.where((F.col("kind") == "subset") & (F.col("flag") | F.col("mixed")) & (F.col("set_id") != F.col("lead")))
+    followers = F.col("set_id") != F.col("lead")
+    by_subset = met.where((F.col("kind") == "subset") & (F.col("flag") | F.col("mixed")) & followers)
     by_subset = by_subset.select(F.col("set_id").alias("a"), F.col("lead").alias("b")).distinct()
-    listed = met.where(F.col("kind") == "list").select("key", "set_id", "size", "flag", "lead").distinct()
-
+    listed = met.where(F.col("kind") == "list").select("key", "set_id", "size", "lead", "lead_size").distinct()
     classes = texts.where(F.col("n_shingles") > 0).groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    needed = classes.join(listed.select("set_id").distinct(), "set_id", "left_semi").select("doc_id")
-    sets = written(
-        documents.join(needed, "doc_id", "left_semi").select("text").mapInArrow(_whole_sets(width), "set_id long, shingles array<long>"),
-        "shingle-sets",
-    )
-
-    with_lead = listed.where(F.col("set_id") != F.col("lead")).select(F.col("set_id").alias("a"), F.col("lead").alias("b")).distinct()
-    first = _components(by_subset.unionByName(_linked(with_lead, sets, percent)))
 
-    rest = _linked(_across_components(listed, first, percent), sets, percent)
+    with_lead = listed.where(followers).select(
+        F.col("set_id").alias("a"), F.col("lead").alias("b"), F.col("size").alias("size_a"), F.col("lead_size").alias("size_b")
+    )
+    found = _linked(_promising(with_lead, percent), documents, classes, width, percent)
+    first = _components(by_subset.unionByName(found))
+    rest = _linked(_promising(_across_components(listed, first), percent), documents, classes, width, percent)
     stars = first.where(F.col("set_id") != F.col("component")).select(F.col("set_id").alias("a"), F.col("component").alias("b"))
     final = _components(stars.unionByName(rest))
 
@@ -280,25 +308,26 @@ def near_duplicate_classes(documents: DataFrame, percent: int = 80, width: int =
     )
 
 
-def _across_components(listed: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` that share a list, may reach the threshold and are not connected yet.
+def _across_components(listed: DataFrame, components: DataFrame) -> DataFrame:
+    """A row per pair ``(a, b)`` and shared list, for sets that are not connected yet.
 
-    Members outside the leading member's component are compared with all
-    members of other components; the leading member itself was compared before.
+    Members outside the leading member's component meet all members of other
+    components; members of the leading one's component are connected already.
     """
     known = listed.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     main = F.max(F.when(F.col("set_id") == F.col("lead"), F.col("component"))).over(Window.partitionBy("key"))
     known = written(known.withColumn("stray", F.col("component") != main), "shingle-lists")
-    a, b = known.where("stray").alias("a"), known.where(F.col("set_id") != F.col("lead")).alias("b")
-    smaller_listed = F.when(F.col("a.size") <= F.col("b.size"), F.col("a.flag")).otherwise(F.col("b.flag"))
+    a, b = known.where("stray").alias("a"), known.alias("b")
     return (
         a.join(b, F.col("a.key") == F.col("b.key"))
         .where(F.col("a.component") != F.col("b.component"))
         .where(~F.col("b.stray") | (F.col("a.set_id") < F.col("b.set_id")))
-        .where(100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
-        .where(smaller_listed)
-        .select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
-        .distinct()
+        .select(
+            F.least("a.set_id", "b.set_id").alias("a"),
+            F.greatest("a.set_id", "b.set_id").alias("b"),
+            F.when(F.col("a.set_id") < F.col("b.set_id"), F.col("a.size")).otherwise(F.col("b.size")).alias("size_a"),
+            F.when(F.col("a.set_id") < F.col("b.set_id"), F.col("b.size")).otherwise(F.col("a.size")).alias("size_b"),
+        )
     )
 
 
