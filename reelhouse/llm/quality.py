@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.samples import fold
 from reelhouse.llm.words import slices, split_words
 from reelhouse.shipping import ship_with_tasks
 from reelhouse.sources.tables import read_table
@@ -193,11 +194,6 @@ def quality_scores(documents: DataFrame, labels: DataFrame, learns: Column, thre
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def fold(parts: int) -> Column:
-    """A document's fold: the CRC-32 of its id as text, modulo ``parts``."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
-
-
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learnt from two thirds of the labels; ``held_out`` marks the other third."""
     scores = quality_scores(read_table(spark, root, "documents"), read_table(spark, root, "labels"), fold(3) != 1)
