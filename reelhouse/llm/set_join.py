@@ -16,7 +16,7 @@ size.  The table only orders shingles, so hash collisions there cost time and
 never a link.  Exact copies share one set id and are compared once.
 
 Groups of near copies are not expanded into all pairs.  Each list first
-compares its members with one of them, which already connects most copies;
+compares its members with two of them, which already connects most copies;
 after that only members of different components are compared.
 """
 
@@ -39,7 +39,7 @@ from reelhouse.storage import written
 
 ship_with_tasks(__name__)
 
-COUNT_BITS = 18  # shingle counts are kept in 2^18 hashed buckets (1 MB)
+COUNT_BITS = 21  # shingle counts are kept in 2^21 hashed buckets (8 MB a task)
 CHUNKS = 16  # rows in which a table of counts travels
 LARGEST_SUBSET_SET = 24  # the size boundary is searched up to here
 POSTING_COST = 4.0  # work of one inverted-list row, its share of verification included, against one subset row
@@ -108,11 +108,11 @@ def _summarise(width: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "n_shingles", "set_id", "chunk", "counts"]
-        counts = np.zeros(1 << COUNT_BITS, np.int64)
+        counts = np.zeros(1 << COUNT_BITS, np.int32)
         for batch in batches:
             for part in slices(batch, "text"):
                 values, bounds = shingle_sets(part.column("text"), width)
-                counts += np.bincount(_buckets(values), minlength=len(counts))
+                counts += np.bincount(_buckets(values), minlength=len(counts)).astype(np.int32)
                 none = pa.nulls(part.num_rows)
                 columns = [part.column("doc_id"), pa.array(np.diff(bounds)), pa.array(_set_ids(values, bounds))]
                 yield pa.record_batch([*columns, none.cast(pa.int32()), none.cast(pa.binary())], names=names)
@@ -128,7 +128,7 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for chunk, raw in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            sums[chunk] = sums.get(chunk, 0) + np.frombuffer(raw, np.int64)
+            sums[chunk] = sums.get(chunk, np.int64(0)) + np.frombuffer(raw, np.int32)
     raw = [total.tobytes() for total in sums.values()]
     yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array(raw, pa.binary())], names=["chunk", "counts"])
 
@@ -279,22 +279,21 @@ def near_duplicate_classes(documents: DataFrame, percent: int = 80, width: int =
     group = Window.partitionBy("kind", "key")
     met = (
         entries.withColumn("lead", F.min(F.struct("set_id", "size")).over(group))
-        .withColumn("last", F.max("set_id").over(group))
+        .withColumn("last", F.max(F.struct("set_id", "size")).over(group))
         .withColumn("mixed", F.min("size").over(group) != F.max("size").over(group))
-        .where(F.col("lead.set_id") != F.col("last"))
-        .select("kind", "key", "set_id", "size", "flag", "mixed", F.col("lead.set_id").alias("lead"), F.col("lead.size").alias("lead_size"))
+        .where(F.col("lead.set_id") != F.col("last.set_id"))
     )
     met = written(met, "shingle-matches")
-    followers = F.col("set_id") != F.col("lead")
-    by_subset = met.where((F.col("kind") == "subset") & (F.col("flag") | F.col("mixed")) & followers)
-    by_subset = by_subset.select(F.col("set_id").alias("a"), F.col("lead").alias("b")).distinct()
-    listed = met.where(F.col("kind") == "list").select("key", "set_id", "size", "lead", "lead_size").distinct()
+    by_subset = met.where((F.col("kind") == "subset") & (F.col("flag") | F.col("mixed")) & (F.col("set_id") != F.col("lead.set_id")))
+    by_subset = by_subset.select(F.col("set_id").alias("a"), F.col("lead.set_id").alias("b")).distinct()
+    listed = met.where(F.col("kind") == "list").select("key", "set_id", "size", "lead", "last").distinct()
     classes = texts.where(F.col("n_shingles") > 0).groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
-    with_lead = listed.where(followers).select(
-        F.col("set_id").alias("a"), F.col("lead").alias("b"), F.col("size").alias("size_a"), F.col("lead_size").alias("size_b")
+    with_ends = listed.withColumn("end", F.explode(F.array("lead", "last"))).where(F.col("set_id") != F.col("end.set_id"))
+    with_ends = with_ends.select(
+        F.col("set_id").alias("a"), F.col("end.set_id").alias("b"), F.col("size").alias("size_a"), F.col("end.size").alias("size_b")
     )
-    found = _linked(_promising(with_lead, percent), documents, classes, width, percent)
+    found = _linked(_promising(with_ends, percent), documents, classes, width, percent)
     first = _components(by_subset.unionByName(found))
     rest = _linked(_promising(_across_components(listed, first), percent), documents, classes, width, percent)
     stars = first.where(F.col("set_id") != F.col("component")).select(F.col("set_id").alias("a"), F.col("component").alias("b"))
@@ -315,8 +314,9 @@ def _across_components(listed: DataFrame, components: DataFrame) -> DataFrame:
     components; members of the leading one's component are connected already.
     """
     known = listed.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    main = F.max(F.when(F.col("set_id") == F.col("lead"), F.col("component"))).over(Window.partitionBy("key"))
-    known = written(known.withColumn("stray", F.col("component") != main), "shingle-lists")
+    main = F.max(F.when(F.col("set_id") == F.col("lead.set_id"), F.col("component"))).over(Window.partitionBy("key"))
+    known = known.withColumn("stray", F.col("component") != main).select("key", "set_id", "size", "component", "stray")
+    known = written(known, "shingle-lists")
     a, b = known.where("stray").alias("a"), known.alias("b")
     return (
         a.join(b, F.col("a.key") == F.col("b.key"))
