@@ -27,6 +27,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -44,9 +45,9 @@ from reelhouse.storage import scratch_path
 
 ship_with_tasks(__name__)
 
-SHARD_BYTES = 32 << 20  # text per shard
+SHARD_BYTES = 24 << 20  # text per shard
 SLOT_BITS = 20  # pairs are counted in 2^20 hashed slots
-WORD_ROUNDS, TEXT_ROUNDS = 6, 2
+WORD_ROUNDS, TEXT_ROUNDS = 5, 1
 RULES_PER_ROUND = 2000
 FEWEST = 8  # occurrences that make a rule worth its space
 
@@ -55,7 +56,9 @@ def runs(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarra
     """The pieces ``flat[start:start + length]`` one after the other."""
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
-    return flat[np.repeat(starts - (ends - lengths), lengths) + np.arange(total)]
+    at = np.arange(total, dtype=np.int32 if max(total, len(flat)) < 1 << 31 else np.int64)
+    at += np.repeat((starts - (ends - lengths)).astype(at.dtype), lengths)
+    return flat[at]
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -87,7 +90,7 @@ class WordEncoder:
     def _ids(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for own in ids for i in own), np.int64, int(lengths.sum())), lengths
+        return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
 
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, flat, and the number of ids of each."""
@@ -133,33 +136,35 @@ class Grammar:
     right: list[int] = field(default_factory=list)
 
     def replace_pairs(
-        self, symbols: np.ndarray, lengths: np.ndarray, weights: np.ndarray, rounds: int
+        self, symbols: np.ndarray, lengths: np.ndarray, weights: np.ndarray | None, rounds: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Replace frequent neighbours within sequences, for a number of rounds.
 
-        ``weights`` says how often each sequence counts.  In each round the most
+        ``weights`` says how often each sequence counts, once without it.  In each round the most
         frequent pairs become rules; where pairs overlap, the more frequent one
         is replaced.
         """
         for _ in range(rounds):
             if len(symbols) < 2:
                 break
-            owner = np.repeat(np.arange(len(lengths)), lengths)
-            pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:].astype(np.uint64)
+            ends = np.cumsum(lengths)
+            inside = np.ones(len(symbols) - 1, bool)
+            inside[ends[(ends > 0) & (ends < len(symbols))] - 1] = False
+            pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
             slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
-            inside = owner[1:] == owner[:-1]
-            counts = np.bincount(slots, weights=np.where(inside, weights[owner[1:]], 0), minlength=1 << SLOT_BITS)
+            weight = None if weights is None else np.repeat(weights, lengths)[:-1][inside]
+            counts = np.bincount(slots[inside], weights=weight, minlength=1 << SLOT_BITS).astype(np.int64)
             best = np.argpartition(-counts, RULES_PER_ROUND)[:RULES_PER_ROUND]
-            best = best[counts[best] >= FEWEST]
+            worth = np.zeros(1 << SLOT_BITS, np.int64)
+            worth[best] = np.where(counts[best] >= FEWEST, counts[best], 0)
             pair_of = np.zeros(1 << SLOT_BITS, np.uint64)
             pair_of[slots[inside]] = pairs[inside]  # of pairs that share a slot, one is replaced
-            worth = np.zeros(1 << SLOT_BITS)
-            worth[best] = counts[best]
-            value = np.where(inside & (pair_of[slots] == pairs), worth[slots], 0)
-            taken = value > 0
-            taken[1:] &= value[1:] > value[:-1]
-            taken[:-1] &= value[:-1] >= value[1:]
-            at = np.flatnonzero(taken)
+            frequent = np.flatnonzero(inside & (worth[slots] > 0))
+            frequent = frequent[pair_of[slots[frequent]] == pairs[frequent]]
+            value = np.zeros(len(symbols) + 1, np.int64)
+            value[frequent + 1] = worth[slots[frequent]]
+            here = value[frequent + 1]
+            at = frequent[(here > value[frequent]) & (here >= value[np.minimum(frequent + 2, len(symbols))])]
             if not len(at):
                 break
             used, rule = np.unique(slots[at], return_inverse=True)
@@ -169,7 +174,8 @@ class Grammar:
             self.right += (pair_of[used] & np.uint64(0xFFFFFFFF)).tolist()
             keep = np.ones(len(symbols), bool)
             keep[at + 1] = False
-            symbols, lengths = symbols[keep], lengths - np.bincount(owner[at], minlength=len(lengths))
+            owner = np.searchsorted(ends, at, side="right")
+            symbols, lengths = symbols[keep], lengths - np.bincount(owner, minlength=len(lengths))
         return symbols, lengths
 
     def expansions(self) -> tuple[np.ndarray, np.ndarray]:
@@ -178,7 +184,7 @@ class Grammar:
         for pair in zip(self.left, self.right, strict=True):
             full.append([i for s in pair for i in (full[s - self.first] if s >= self.first else (s,))])
         lengths = np.fromiter(map(len, full), np.int64, len(full))
-        return np.fromiter((i for own in full for i in own), np.int64, int(lengths.sum())), lengths
+        return np.fromiter(chain.from_iterable(full), np.uint32, int(lengths.sum())), lengths
 
     def expand(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids that ``symbols`` stand for, and how many each symbol stands for."""
@@ -203,15 +209,15 @@ def encode_shard(encoder: WordEncoder, doc_ids: pa.Array, texts: pa.Array, end_i
     coded = words.dictionary_encode()
     ids, lengths = encoder.encode(coded.dictionary)
     codes = np.insert(coded.indices.to_numpy(), offsets[1:], len(lengths))  # a word of its own ends each document
-    ids, lengths = np.append(ids, end_id), np.append(lengths, 1)
+    ids, lengths = np.append(ids, np.uint32(end_id)), np.append(lengths, 1)
     occurrences = np.bincount(codes, minlength=len(lengths))
     n_tokens = int((occurrences * lengths).sum())
     grammar = Grammar(encoder.whole.get_vocab_size())
     ids, lengths = grammar.replace_pairs(ids, lengths, occurrences, WORD_ROUNDS)
     per_word = lengths[codes]
-    symbols = runs(ids.astype(np.uint32), offsets_of(lengths)[:-1][codes], per_word)
+    symbols = runs(ids, offsets_of(lengths)[:-1][codes], per_word)
     per_text = np.diff(offsets_of(per_word)[offsets + np.arange(len(offsets))])
-    symbols, per_text = grammar.replace_pairs(symbols, per_text, np.ones(len(per_text)), TEXT_ROUNDS)
+    symbols, per_text = grammar.replace_pairs(symbols, per_text, None, TEXT_ROUNDS)
     width = 2 if grammar.first + len(grammar.left) <= 1 << 16 else 4
     return {
         "doc_ids": doc_ids.to_pylist(),
