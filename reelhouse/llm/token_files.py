@@ -79,8 +79,7 @@ class WordEncoder:
 
     def __init__(self, path: str) -> None:
         self.whole = Tokenizer.from_file(path)
-        self.letters = Tokenizer.from_file(path)
-        self.letters.normalizer = None
+        self.letters = Tokenizer(self.whole.model)
         self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         parts = [self._ids(self.whole, [text])[0].tolist() for text in (" Ab  cd,\n", "ab", "cd", ",")]
         if parts[0] != parts[1] + parts[2] + parts[3]:
@@ -88,7 +87,9 @@ class WordEncoder:
 
     @staticmethod
     def _ids(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = []
+        for at in range(0, len(texts), 20_000):  # encodings are large, so few are held at a time
+            ids += [encoding.ids for encoding in tokenizer.encode_batch_fast(texts[at : at + 20_000], add_special_tokens=False)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
 

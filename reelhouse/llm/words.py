@@ -71,7 +71,7 @@ def shingle_windows(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.nda
     words, offsets = split_words(pc.ascii_lower(pc.fill_null(texts, "")))
     hashes = word_hashes(words)
     rolled = np.full(len(hashes), np.uint64(width))
-    for k in range(width):
+    for k in range(min(width, len(hashes))):
         rolled[: len(hashes) - k] = rolled[: len(hashes) - k] * STEP + hashes[k:]
     lengths = np.diff(offsets)
     counts = np.where(lengths >= width, lengths - width + 1, np.minimum(lengths, 1))
