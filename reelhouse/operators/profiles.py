@@ -77,14 +77,14 @@ def release_to_added_lag(clean: DataFrame, types: tuple[str, ...] = TITLE_TYPES)
     rows = of_title_types(clean, types).where(
         F.col("show_id").isNotNull() & F.col("release_year").isNotNull() & F.col("effective_date").isNotNull()
     )
-    lag = (F.year("effective_date") - F.col("release_year")).cast("int")
+    lag = (F.year("effective_date") - F.col("release_year").cast("long")).try_cast("int")
     return rows.groupBy("type", lag.alias("lag_years")).agg(F.count("*").alias("n_rows"))
 
 
 def release_decade_profile(clean: DataFrame, types: tuple[str, ...] = TITLE_TYPES) -> DataFrame:
     """Distinct titles per release decade (floor to a multiple of ten) and their share of the type."""
     rows = of_title_types(clean, types)
-    decade = (F.col("release_year") - F.pmod("release_year", F.lit(10))).cast("int")
+    decade = (F.col("release_year").cast("long") - F.pmod("release_year", F.lit(10))).try_cast("int")
     counts = rows.groupBy("type", decade.alias("decade")).agg(F.count_distinct("show_id").alias("n_titles"))
     totals = _distinct_ids_per_type(rows, ["type"])
     return share_of(counts, totals, ["type"], "n_titles", "_type_titles")

@@ -55,7 +55,7 @@ def share_of(df: DataFrame, totals: DataFrame, by: Sequence[str], count: str, to
     """
     cond = [df[c].eqNullSafe(totals[c]) for c in by]
     joined = df.join(totals, cond, "left").select(df["*"], totals[total])
-    return joined.withColumn("share", F.col(count) / F.col(total)).drop(total)
+    return joined.withColumn("share", F.try_divide(F.col(count), F.col(total))).drop(total)
 
 
 _LOCAL_BITS = 33

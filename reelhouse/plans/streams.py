@@ -8,6 +8,7 @@ again: changes already applied are never applied twice, new files are picked up.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse import __version__, storage
@@ -31,12 +32,25 @@ SUITE_SCHEMA = T.StructType(
 
 
 def _stream_folder(spark: SparkSession, root: str, job: str) -> str:
-    return f"{storage.workspace(spark, root)}/streams/v{__version__}/{job}"
+    """Where a job keeps its state for the input files as they are now.
+
+    Progress belongs to the files it was made on: a job that stopped resumes, and
+    a job whose feed or catalog has changed starts afresh.
+    """
+    files = [
+        table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        for table in (read_changes(spark, root), read_listings(spark, root))
+    ]
+    state = files[0].unionByName(files[1]).agg(F.bit_xor(F.xxhash64("*")), F.count("*")).first()
+    return f"{storage.workspace(spark, root)}/streams/v{__version__}/{job}/{state[0] or 0:x}-{state[1]}"
 
 
 def _feed(spark: SparkSession, root: str):
-    schema = read_changes(spark, root).schema
-    return streams.feed_stream(spark, root, schema, file_glob=FEED_FILE), schema
+    """The feed as a stream, be it one file or a folder of files."""
+    changes = read_changes(spark, root)
+    if any(path.rstrip("/").endswith(f"/{FEED_FILE}") for path in changes.inputFiles()):
+        return streams.feed_stream(spark, root, changes.schema, file_glob=FEED_FILE), changes.schema
+    return streams.feed_stream(spark, f"{root.rstrip('/')}/{FEED_FILE}", changes.schema), changes.schema
 
 
 def changes_per_hour_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -52,7 +52,7 @@ def read_csv_listing(spark: SparkSession, path: str, **options: str) -> DataFram
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Lines without the trailing carriage return, and line 1 without a byte-order mark."""
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
     return lines.select("file_name", "line_no", text.alias("line"))
 
@@ -97,6 +97,7 @@ def transition_code(line: Column | str) -> Column:
 
 
 def _split_record(text: str) -> list[str | None] | None:
+    csv.field_size_limit(2**31 - 1)  # Python's own limit would turn long fields into errors
     try:
         rows = list(csv.reader(io.StringIO(text, newline=""), strict=True, quoting=csv.QUOTE_NOTNULL))
     except csv.Error:

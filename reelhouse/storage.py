@@ -49,8 +49,11 @@ def workspace(spark: SparkSession, source_root: str) -> str:
 
 
 def table_path(spark: SparkSession, source_root: str, name: str) -> str:
-    """Folder of the table ``name`` derived from the catalog under ``source_root``."""
-    return f"{workspace(spark, source_root)}/tables/{name}"
+    """A new folder for one run's table ``name`` derived from the catalog under ``source_root``.
+
+    Every run publishes to a folder of its own, so earlier results stay readable.
+    """
+    return f"{workspace(spark, source_root)}/tables/{name}/{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

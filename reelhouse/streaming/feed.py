@@ -68,7 +68,9 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """The Parquet table at ``path``, or an empty table of ``schema`` when nothing was written yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
