@@ -39,7 +39,7 @@ from reelhouse.storage import written
 
 ship_with_tasks(__name__)
 
-COUNT_BITS = 21  # shingle counts are kept in 2^21 hashed buckets (8 MB a task)
+COUNT_BITS = 20  # shingle counts are kept in 2^20 hashed buckets (4 MB a task)
 CHUNKS = 16  # rows in which a table of counts travels
 LARGEST_SUBSET_SET = 24  # the size boundary is searched up to here
 POSTING_COST = 4.0  # work of one inverted-list row, its share of verification included, against one subset row
@@ -272,6 +272,7 @@ def near_duplicate_classes(documents: DataFrame, percent: int = 80, width: int =
     partial = summary.where(F.col("chunk").isNotNull()).select("chunk", "counts").repartition(CHUNKS, "chunk")
     totals = {row.chunk: np.frombuffer(row.counts, np.int64) for row in partial.mapInArrow(_add_counts, "chunk int, counts binary").collect()}
     counts = np.concatenate([totals[chunk] for chunk in range(CHUNKS)]) if totals else np.zeros(1 << COUNT_BITS, np.int64)
+    counts = np.minimum(counts, np.iinfo(np.int32).max).astype(np.int32)  # only their order matters
     small = texts.where(F.col("n_shingles").between(1, 2 * LARGEST_SUBSET_SET)).groupBy("n_shingles").count().collect()
     boundary = cheapest_boundary({row["n_shingles"]: row["count"] for row in small}, percent)
 
