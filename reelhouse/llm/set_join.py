@@ -296,7 +296,7 @@ def near_duplicate_classes(documents: DataFrame, percent: int = 80, width: int =
     )
     found = _linked(_promising(with_ends, percent), documents, classes, width, percent)
     first = _components(by_subset.unionByName(found))
-    rest = _linked(_promising(_across_components(listed, first), percent), documents, classes, width, percent)
+    rest = _linked(_promising(_across_components(listed, first, percent), percent), documents, classes, width, percent)
     stars = first.where(F.col("set_id") != F.col("component")).select(F.col("set_id").alias("a"), F.col("component").alias("b"))
     final = _components(stars.unionByName(rest))
 
@@ -308,8 +308,8 @@ def near_duplicate_classes(documents: DataFrame, percent: int = 80, width: int =
     )
 
 
-def _across_components(listed: DataFrame, components: DataFrame) -> DataFrame:
-    """A row per pair ``(a, b)`` and shared list, for sets that are not connected yet.
+def _across_components(listed: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """A row per pair ``(a, b)`` and shared list, for sets that are not connected yet and near enough in size.
 
     Members outside the leading member's component meet all members of other
     components; members of the leading one's component are connected already.
@@ -323,6 +323,7 @@ def _across_components(listed: DataFrame, components: DataFrame) -> DataFrame:
         a.join(b, F.col("a.key") == F.col("b.key"))
         .where(F.col("a.component") != F.col("b.component"))
         .where(~F.col("b.stray") | (F.col("a.set_id") < F.col("b.set_id")))
+        .where(100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
         .select(
             F.least("a.set_id", "b.set_id").alias("a"),
             F.greatest("a.set_id", "b.set_id").alias("b"),
