@@ -53,21 +53,23 @@ def fit_genre_models(
     num_features: int = 1 << 18,
     smoothing: float = 0.1,
 ) -> dict[str, PipelineModel]:
-    """One fitted pipeline per title type."""
+    """One fitted pipeline per title type that has training rows."""
     with_terms = train.withColumn("terms", terms("description"))
-    return {t: _pipeline(num_features, smoothing).fit(with_terms.where(F.col("type") == t)) for t in types}
+    taught = {row["type"] for row in train.where(F.col("type").isin(*types)).select("type").distinct().collect()}
+    return {
+        t: _pipeline(num_features, smoothing).fit(with_terms.where(F.col("type") == t)) for t in types if t in taught
+    }
 
 
 def predict_genres(models: dict[str, PipelineModel], rows: DataFrame) -> DataFrame:
-    """``rows`` with ``predicted_genre`` from the model of each row's type."""
-    scored = None
+    """``rows`` with ``predicted_genre`` from the model of each row's type; types without a model are left out."""
+    scored = rows.where(F.lit(False)).withColumn("predicted_genre", F.lit(None).cast("string"))
     with_terms = rows.withColumn("terms", terms("description"))
     for t, model in models.items():
         labels = model.stages[0].labelsArray[0]
         part = model.transform(with_terms.where(F.col("type") == t))
         part = IndexToString(inputCol="prediction", outputCol="predicted_genre", labels=labels).transform(part)
-        part = part.select(*rows.columns, "predicted_genre")
-        scored = part if scored is None else scored.unionByName(part)
+        scored = scored.unionByName(part.select(*rows.columns, "predicted_genre"))
     return scored
 
 

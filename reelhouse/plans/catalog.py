@@ -28,6 +28,7 @@ from reelhouse.plans.sql_parts import (
     strip_sql,
     with_clean,
 )
+from reelhouse.sources.listing_csv import read_csv_listing
 from reelhouse.sources.tables import LISTING_COLUMNS, read_country_aliases, read_listings, read_rating_guide
 
 
@@ -288,6 +289,11 @@ def catalog_report_suite(spark: SparkSession, root: str) -> DataFrame:
     return suite.report_suite(clean(spark, root))
 
 
+def csv_report_suite(spark: SparkSession, path: str) -> DataFrame:
+    """All twelve reports over the listings in the CSV file or folder ``path``, which has a header."""
+    return suite.report_suite(cleaning.clean_catalog(read_csv_listing(spark, path)))
+
+
 def report_suite_sql(source: str) -> str:
     """SQL for the twelve reports over the clean-catalog-shaped relation ``source``."""
     parts = []
@@ -753,13 +759,14 @@ FROM f
 
 
 def approx_titles_per_country(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct titles per type and country value, from HyperLogLog++ sketches.
+    """Estimated distinct titles per type and country value, from HyperLogLog sketches.
 
-    Sketches merge map-side, so no (country, id) pairs are shuffled.
+    Sketches merge map-side, so no (country, id) pairs are shuffled, and a
+    country with few titles has a sketch of a few bytes.
     """
     rows = cleaning.of_title_types(clean(spark, root))
     return rows.groupBy("type", "country").agg(
-        F.approx_count_distinct("show_id", rsd=0.01).alias("n_titles_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("show_id", 14)).alias("n_titles_est")
     )
 
 
@@ -807,7 +814,8 @@ def stratified_title_sample(spark: SparkSession, root: str, fraction: float = 0.
 # ---------------------------------------------------------------- export
 
 EXPORT_SCHEMA = T.StructType(
-    [f for f in CLEAN_TABLE_SCHEMA.fields if f.name != "source"] + [T.StructField("added_year", T.IntegerType())]
+    [f for f in CLEAN_TABLE_SCHEMA.fields if f.name != "source"]
+    + [T.StructField("exact_type", T.StringType()), T.StructField("added_year", T.IntegerType())]
 )
 
 
@@ -816,9 +824,10 @@ def export_partitioned(clean_rows: DataFrame, path: str) -> None:
 
     A rebalance on the folder keys lets adaptive execution split a folder that
     holds a large share of all rows over several tasks (and files) and merge
-    small ones, so no task writes a hot folder alone.
+    small ones, so no task writes a hot folder alone.  Folder names cannot tell
+    an empty type from a missing one, so files also hold it as ``exact_type``.
     """
-    rows = clean_rows.withColumn("added_year", F.year("effective_date"))
+    rows = clean_rows.withColumn("added_year", F.year("effective_date")).withColumn("exact_type", F.col("type"))
     rows.hint("rebalance", "type", "added_year").write.mode("overwrite").partitionBy("type", "added_year").parquet(
         path
     )
@@ -828,7 +837,8 @@ def catalog_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
     """The clean catalog written in folders by type and year added, read back."""
     path = storage.table_path(spark, root, "catalog_export")
     export_partitioned(clean(spark, root), path)
-    return spark.read.schema(EXPORT_SCHEMA).parquet(path).select(*cleaning.CLEAN_COLUMNS, "added_year")
+    table = spark.read.schema(EXPORT_SCHEMA).parquet(path)
+    return table.withColumn("type", F.col("exact_type")).select(*cleaning.CLEAN_COLUMNS, "added_year")
 
 
 CATALOG_PARTITIONED_EXPORT_SQL = with_clean(
