@@ -6,8 +6,9 @@ a Jaccard similarity at or above a threshold:
 * Small sets enumerate all subsets of the size two sets must share; sets that
   meet in a subset are linked, with nothing left to verify.
 * Large sets go through inverted lists.  A set is listed only under its rarest
-  shingles, as few as two linked sets must meet in, and each pair found there
-  is verified on the whole sets.
+  shingles, as few as two linked sets must meet in.  A pair is a candidate where
+  what follows in both sets still suffices for the needed overlap, and each
+  candidate is verified on the whole sets.
 * The size at which the one gives way to the other is the one with the lowest
   estimated cost for the sizes at hand.
 
@@ -16,8 +17,9 @@ size.  The table only orders shingles, so hash collisions there cost time and
 never a link.  Exact copies share one set id and are compared once.
 
 Groups of near copies are not expanded into all pairs.  Each list first
-compares its members with two of them, which already connects most copies;
-after that only members of different components are compared.
+compares its members with its most typical one, the set whose shingles are the
+most common, which connects a group of edited copies through the text they stem
+from; after that only members of different components are compared.
 """
 
 from __future__ import annotations
@@ -133,7 +135,7 @@ def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array(raw, pa.binary())], names=["chunk", "counts"])
 
 
-ENTRIES = "kind string, key long, set_id long, size int, flag boolean"
+ENTRIES = "kind string, key long, set_id long, size int, flag boolean, place int, typical double"
 
 
 def _subset_entries(values: np.ndarray, boundary: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +152,10 @@ def _subset_entries(values: np.ndarray, boundary: int, percent: int) -> tuple[np
 
 
 def _enter(width: int, percent: int, boundary: int, counts: np.ndarray):
-    """The keys under which each set meets others: its subsets (flag: for a partner of its own size) and its rarest shingles."""
+    """The keys under which each set meets others: its subsets (flag: for a partner of its own size) and its rarest shingles.
+
+    ``place`` is a shingle's place in its set, rarest first, and ``typical`` how common the set's shingles are on average.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -158,7 +163,7 @@ def _enter(width: int, percent: int, boundary: int, counts: np.ndarray):
             for part in slices(batch, "text"):
                 values, bounds = shingle_sets(part.column("text"), width)
                 frequency = counts[_buckets(values)]
-                kinds, keys, flags, ids, sizes = [], [], [], [], []
+                kinds, keys, flags, ids, sizes, places, typical = [], [], [], [], [], [], []
                 for row, set_id in enumerate(_set_ids(values, bounds).tolist()):
                     start, end = bounds[row], bounds[row + 1]
                     size = int(end - start)
@@ -166,15 +171,18 @@ def _enter(width: int, percent: int, boundary: int, counts: np.ndarray):
                         continue
                     seen.add(set_id)
                     own = values[start:end]
+                    common = float(np.log2(np.maximum(frequency[start:end], 1)).mean())
                     if size <= boundary:
                         found, same = _subset_entries(own, boundary, percent)
                         keys.append(found), flags.append(same), kinds.append(("subset", len(found)))
-                        ids.append(set_id), sizes.append(size)
+                        ids.append(set_id), sizes.append(size), typical.append(common)
+                        places.append(np.zeros(len(found), np.int32))
                     if compatible(size, max(size, boundary + 1), percent):
                         rarest = np.argsort(frequency[start:end], kind="stable")[: list_rows(size, percent)]
                         keys.append(own[rarest]), kinds.append(("list", len(rarest)))
                         flags.append(np.zeros(len(rarest), bool))
-                        ids.append(set_id), sizes.append(size)
+                        ids.append(set_id), sizes.append(size), typical.append(common)
+                        places.append(np.arange(len(rarest), dtype=np.int32))
                 if keys:
                     repeats = np.array([n for _, n in kinds])
                     yield pa.record_batch(
@@ -184,8 +192,10 @@ def _enter(width: int, percent: int, boundary: int, counts: np.ndarray):
                             pa.array(np.repeat(np.array(ids, np.int64), repeats)),
                             pa.array(np.repeat(np.array(sizes, np.int32), repeats)),
                             pa.array(np.concatenate(flags)),
+                            pa.array(np.concatenate(places)),
+                            pa.array(np.repeat(np.array(typical), repeats)),
                         ],
-                        names=["kind", "key", "set_id", "size", "flag"],
+                        names=["kind", "key", "set_id", "size", "flag", "place", "typical"],
                     )
 
     return run
@@ -205,30 +215,17 @@ def _whole_sets(width: int):
 # ---------------------------------------------------------------- the join
 
 
-def _promising(shared: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` that share enough of their lists, from one row per pair and shared list.
+def _may_begin(a: Column, b: Column, percent: int) -> Column:
+    """Whether the shingle of a list can be the first that two linked members ``a`` and ``b`` share.
 
-    A set lists its ``p`` rarest shingles.  Of two sets, take the one whose
-    list ends first in the order of rarity: all it shares beyond its listed
-    shingles is at most its size less ``p``, and the rest of the needed overlap
-    must show in shared lists.
+    All sets hold their shingles in the same order, rarest first.  Nothing
+    before the first common shingle is shared, so from its place on each set must
+    have as many shingles left as the two need in common.  A linked pair passes
+    in the list of its first common shingle; in other lists it need not.
     """
-
-    def divided_up(dividend: Column, divisor: int) -> Column:
-        return F.ceil(dividend / F.lit(divisor))
-
-    def least_shared(size: Column) -> Column:
-        return F.col("_needed") - divided_up(percent * size, 100) + 1
-
-    counted = shared.groupBy("a", "b").agg(
-        F.count("*").alias("_shared"), F.max("size_a").alias("size_a"), F.max("size_b").alias("size_b")
-    )
-    return (
-        counted.where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
-        .withColumn("_needed", divided_up(percent * (F.col("size_a") + F.col("size_b")), 100 + percent))
-        .where(F.col("_shared") >= F.least(least_shared(F.col("size_a")), least_shared(F.col("size_b"))))
-        .select("a", "b")
-    )
+    sizes = a["size"] + b["size"]
+    needed = F.ceil(percent * sizes / F.lit(100 + percent))
+    return F.least(a["size"] - a["place"], b["size"] - b["place"]) >= needed
 
 
 def _linked(pairs: DataFrame, documents: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
@@ -279,24 +276,23 @@ def near_duplicate_classes(documents: DataFrame, percent: int = 80, width: int =
     entries = documents.select("text").mapInArrow(_enter(width, percent, boundary, counts), ENTRIES)
     group = Window.partitionBy("kind", "key")
     met = (
-        entries.withColumn("lead", F.min(F.struct("set_id", "size")).over(group))
-        .withColumn("last", F.max(F.struct("set_id", "size")).over(group))
+        entries.withColumn("lead", F.max(F.struct("typical", "set_id", "size", "place")).over(group))
         .withColumn("mixed", F.min("size").over(group) != F.max("size").over(group))
-        .where(F.col("lead.set_id") != F.col("last.set_id"))
+        .withColumn("alone", F.min("set_id").over(group) == F.max("set_id").over(group))
+        .where(~F.col("alone"))
+        .drop("typical", "alone")
     )
     met = written(met, "shingle-matches")
     by_subset = met.where((F.col("kind") == "subset") & (F.col("flag") | F.col("mixed")) & (F.col("set_id") != F.col("lead.set_id")))
     by_subset = by_subset.select(F.col("set_id").alias("a"), F.col("lead.set_id").alias("b")).distinct()
-    listed = met.where(F.col("kind") == "list").select("key", "set_id", "size", "lead", "last").distinct()
+    listed = met.where(F.col("kind") == "list").select("key", F.struct("set_id", "size", "place").alias("member"), "lead").distinct()
     classes = texts.where(F.col("n_shingles") > 0).groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
-    with_ends = listed.withColumn("end", F.explode(F.array("lead", "last"))).where(F.col("set_id") != F.col("end.set_id"))
-    with_ends = with_ends.select(
-        F.col("set_id").alias("a"), F.col("end.set_id").alias("b"), F.col("size").alias("size_a"), F.col("end.size").alias("size_b")
-    )
-    found = _linked(_promising(with_ends, percent), documents, classes, width, percent)
-    first = _components(by_subset.unionByName(found))
-    rest = _linked(_promising(_across_components(listed, first, percent), percent), documents, classes, width, percent)
+    with_lead = listed.where(F.col("member.set_id") != F.col("lead.set_id"))
+    with_lead = with_lead.where(_may_begin(F.col("member"), F.col("lead"), percent))
+    with_lead = with_lead.select(F.col("member.set_id").alias("a"), F.col("lead.set_id").alias("b")).distinct()
+    first = _components(by_subset.unionByName(_linked(with_lead, documents, classes, width, percent)))
+    rest = _linked(_across_components(listed, first, percent), documents, classes, width, percent)
     stars = first.where(F.col("set_id") != F.col("component")).select(F.col("set_id").alias("a"), F.col("component").alias("b"))
     final = _components(stars.unionByName(rest))
 
@@ -309,27 +305,28 @@ def near_duplicate_classes(documents: DataFrame, percent: int = 80, width: int =
 
 
 def _across_components(listed: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """A row per pair ``(a, b)`` and shared list, for sets that are not connected yet and near enough in size.
+    """Candidate pairs ``(a, b)`` of sets that share a list and are not connected yet.
 
     Members outside the leading member's component meet all members of other
     components; members of the leading one's component are connected already.
     """
-    known = listed.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    main = F.max(F.when(F.col("set_id") == F.col("lead.set_id"), F.col("component"))).over(Window.partitionBy("key"))
-    known = known.withColumn("stray", F.col("component") != main).select("key", "set_id", "size", "component", "stray")
+    known = listed.join(components, F.col("member.set_id") == F.col("set_id"), "left")
+    known = known.withColumn("component", F.coalesce("component", "member.set_id"))
+    main = F.max(F.when(F.col("member.set_id") == F.col("lead.set_id"), F.col("component"))).over(Window.partitionBy("key"))
+    known = known.withColumn("stray", F.col("component") != main).select("key", "member", "component", "stray")
     known = written(known, "shingle-lists")
     a, b = known.where("stray").alias("a"), known.alias("b")
+    own, other = F.col("a.member"), F.col("b.member")
     return (
-        a.join(b, F.col("a.key") == F.col("b.key"))
-        .where(F.col("a.component") != F.col("b.component"))
-        .where(~F.col("b.stray") | (F.col("a.set_id") < F.col("b.set_id")))
-        .where(100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size"))
-        .select(
-            F.least("a.set_id", "b.set_id").alias("a"),
-            F.greatest("a.set_id", "b.set_id").alias("b"),
-            F.when(F.col("a.set_id") < F.col("b.set_id"), F.col("a.size")).otherwise(F.col("b.size")).alias("size_a"),
-            F.when(F.col("a.set_id") < F.col("b.set_id"), F.col("b.size")).otherwise(F.col("a.size")).alias("size_b"),
+        a.join(
+            b,
+            (F.col("a.key") == F.col("b.key"))
+            & (F.col("a.component") != F.col("b.component"))
+            & (~F.col("b.stray") | (own["set_id"] < other["set_id"]))
+            & _may_begin(own, other, percent),
         )
+        .select(F.least(own["set_id"], other["set_id"]).alias("a"), F.greatest(own["set_id"], other["set_id"]).alias("b"))
+        .distinct()
     )
 
 
