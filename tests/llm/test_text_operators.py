@@ -78,11 +78,20 @@ def test_contained_items(spark, documents):
     last = documents.count() - 1
     found = decontaminate.contained_items(documents, items).collect()
     pairs = {(r.doc_id, r.item_id) for r in found}
-    short = {(r.doc_id, 5) for r in documents.collect() if shingles(r.text) == {("a", "b")}}
+    short = {(r.doc_id, 5) for r in documents.collect() if " a b " in f" {' '.join((r.text or '').lower().split())} "}
+    assert len(short) == 4
     assert pairs == {(last, 1), (last - 1, 1)} | short
     assert decontaminate.without_contaminated(documents, items).count() == documents.count() - len(pairs)
 
 
+def test_short_items_are_found_in_long_texts(spark):
+    items = [(100 * words + i, " ".join(f"item{words}x{i}x{k}" for k in range(words))) for words in range(1, 21) for i in range(20)]
+    texts = [(item_id, f"{prose(150)} {text} {prose(150)}") for item_id, text in items]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    found = decontaminate.contained_items(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i, _ in items]
+
+
 def test_mix_takes_each_source_near_its_target(spark):
     rows = [(i, "x " * (1 + i % 7), f"s{i % 3}" if i % 4 else None, 1) for i in range(2000)] + [(3, None, "s0", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int")
