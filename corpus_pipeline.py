@@ -1,7 +1,7 @@
 """From raw documents to token files: a training corpus in five stages.
 
 Every stage is a function ``(spark, docs, root) -> DataFrame`` that works on all
-documents its predecessor kept.  Between stages the documents are written as
+documents its predecessor kept.  Rows without an id get one.  Between stages the documents are written as
 Parquet in the session's shared folder and read again.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.decontaminate import without_contaminated
 from reelhouse.llm.quality import quality_scores
+from reelhouse.llm.row_ids import identified, one_row_per_id
 from reelhouse.llm.set_join import near_duplicate_classes
 from reelhouse.llm.source_mix import mixed
 from reelhouse.llm.token_files import tokenised
@@ -23,13 +24,15 @@ from reelhouse.storage import written
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that are more likely good than bad, learnt from all quality labels."""
+    docs = identified(docs)
     scores = quality_scores(docs, read_table(spark, root, "labels"), F.lit(True))
     rejected = written(scores.where("predicted = 0").select(F.col("doc_id").alias("_id")).distinct(), "rejected")
     return docs.join(rejected, F.col("doc_id") == F.col("_id"), "left_anti")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of every group of near copies, the one with the smallest id."""
+    """One document of every group of near copies, the one with the smallest id, and one row of every id."""
+    docs = one_row_per_id(identified(docs))
     classes = near_duplicate_classes(docs)
     copies = written(classes.where("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct(), "copies")
     return docs.join(copies, F.col("doc_id") == F.col("_id"), "left_anti")
