@@ -1,7 +1,10 @@
 """Near-duplicate classes by an exact Jaccard join over word shingles.
 
-A size-aware heavy-light join finds every pair of texts whose shingle sets have
-a Jaccard similarity at or above a threshold:
+Texts are linked where their shingle sets have a Jaccard similarity at or above
+a threshold, and a class is a connected component of these links.  The classes
+are exact; the links themselves are not returned, and those within a component
+that is connected already are not looked for.  A size-aware heavy-light join
+finds the links that are needed:
 
 * Small sets enumerate all subsets of the size two sets must share; sets that
   meet in a subset are linked, with nothing left to verify.
