@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.shipping import ship_with_tasks
 from reelhouse.sources.tables import read_table
+from reelhouse.storage import written
 
 ship_with_tasks(__name__)
 
@@ -98,11 +99,13 @@ def top_matches(
     picks the queries.  Vectors of different lengths don't match.  With fewer
     than ``k`` others, all are returned; equal scores rank by ``vec_id``.  Rows
     with a NULL id or vector take no part, and of rows that repeat an id and
-    vector one counts.
+    vector one counts.  Different vectors under one id all count.
     """
     vectors = vectors.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull()).select(
         F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"), is_query.alias("is_query")
     )
+    # Repeated rows go first: later they would take places among the best k.
+    vectors = written(vectors.groupBy("vec_id", "vector").agg(F.bool_or("is_query").alias("is_query")), "vectors")
     counts = vectors.agg(F.count("*").alias("n"), F.count_if("is_query").alias("q")).first()
     query_blocks, blocks = ceil(counts.q / query_block) or 1, ceil(counts.n / candidate_block) or 1
 
@@ -118,7 +121,6 @@ def top_matches(
         queries.groupBy("q", "c")
         .cogroup(candidates.groupBy("q", "c"))
         .applyInArrow(_search_block(k), "query_id long, vec_id long, score long")
-        .distinct()
     )
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

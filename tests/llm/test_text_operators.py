@@ -124,6 +124,13 @@ def test_search_skips_unusable_vectors(spark):
     assert [tuple(r) for r in found] == [(0, 1, 1, 256 * 256 + 128 * 256)]
 
 
+def test_search_counts_repeated_vectors_once(spark):
+    rows = [(0, [1, 1])] * 2 + [(1, [9, 9])] * 7 + [(i, [i, 0]) for i in range(2, 8)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = vector_search.top_matches(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(0, 1, 1, 18), (0, 2, 7, 7), (0, 3, 6, 6), (0, 4, 5, 5), (0, 5, 4, 4)]
+
+
 def test_token_files_round_trip(spark, documents, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     odd = spark.createDataFrame([(900, "It's É x <|endoftext|> 42nd!!"), (901, None)], "doc_id long, text string")
