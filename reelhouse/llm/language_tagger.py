@@ -31,6 +31,7 @@ ship_with_tasks(__name__)
 UTTERANCE = 32
 FEATURE_BITS = 16
 UNDETERMINED = "und"
+SPAN = "struct<start: long, words: long, lang: string, probability: double>"
 EDGES = "".join(chr(c) for c in range(33, 127) if not chr(c).isalpha())
 
 
@@ -153,38 +154,57 @@ def fit_chain(texts: pa.Array, labels: list[str], steps: int = 40, rate: float =
     return model
 
 
-def text_languages(model: ChainModel, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-    """Each text's main language and the share of its words, weighed by probability, that speak it."""
+def spans(model: ChainModel, texts: pa.Array) -> pa.ListArray:
+    """Each text's runs of words in one language, in order, as ``SPAN`` says."""
     words, offsets = split_words(texts)
     coded = words.dictionary_encode()
     features, counts = word_features(coded.dictionary)
     codes, lengths = coded.indices.to_numpy(), np.diff(offsets)
-    # Each text starts an utterance of its own; what is left of its last one stays neutral.
-    rows_of = -(-lengths // UTTERANCE)
-    first = (np.cumsum(rows_of) - rows_of) * UTTERANCE
-    place = np.repeat(first - offsets[:-1], lengths) + np.arange(len(codes))
-    size = len(model.languages)
-    evidence = np.zeros((int(rows_of.sum()) * UTTERANCE, size))
-    evidence[place] = model.evidence(features, counts)[codes]
-    share = np.zeros((len(texts), size))
-    if len(codes):
-        belief, _ = model.marginals(evidence.reshape(-1, UTTERANCE, size))
-        belief = belief.reshape(-1, size)[place] * (counts[codes] > 0)[:, None]
-        filled = lengths > 0
-        share[filled] = np.add.reduceat(belief, offsets[:-1][filled], axis=0)
-    total = share.sum(axis=1)
-    best = share.argmax(axis=1)
-    names = [model.languages[b] if t > 0 else UNDETERMINED for b, t in zip(best, total, strict=True)]
-    return names, np.where(total > 0, share.max(axis=1) / np.maximum(total, 1e-300), 0.0)
-
-
-def language_labels(documents: DataFrame, learns: Column, sample_size: int = 150) -> DataFrame:
-    """``(doc_id, lang_pred, score)`` for every document.
+    size, total = len(model.languages), len(codes)
+    spoken = (counts[codes] > 0) & (size > 0)
+    label, belief = np.full(total, size), np.zeros(total)
+    if spoken.any():
+        # Each text starts an utterance of its own; what is left of its last one stays neutral.
+        rows_of = -(-lengths // UTTERANCE)
+        first = (np.cumsum(rows_of) - rows_of) * UTTERANCE
+        place = np.repeat(first - offsets[:-1], lengths) + np.arange(total)
+        evidence = np.zeros((int(rows_of.sum()) * UTTERANCE, size))
+        evidence[place] = model.evidence(features, counts)[codes]
+        marginals = model.marginals(evidence.reshape(-1, UTTERANCE, size))[0].reshape(-1, size)[place]
+        belief = marginals.max(axis=1) * spoken
+        # A word without letters goes with the one before it, or at the start of a text with the next.
+        at = np.arange(total)
+        before = np.maximum.accumulate(np.where(spoken, at, -1))
+        after = np.minimum.accumulate(np.where(spoken, at, total)[::-1])[::-1]
+        source = np.where(before >= np.repeat(offsets[:-1], lengths), before, after)
+        known = source < np.repeat(offsets[1:], lengths)
+        label[known] = marginals.argmax(axis=1)[source[known]]
+    new = np.ones(total, bool)
+    new[1:] = label[1:] != label[:-1]
+    new[offsets[:-1][lengths > 0]] = True
+    starts = np.flatnonzero(new)
+    owner = np.searchsorted(offsets, starts, side="right") - 1
+    if total:
+        certain = np.add.reduceat(belief, starts) / np.maximum(np.add.reduceat(spoken.astype(np.int64), starts), 1)
+    else:
+        certain = np.zeros(0)
+    names = pa.array([*model.languages, UNDETERMINED], pa.string()).take(pa.array(label[starts]))
+    columns = [pa.array(starts - offsets[owner]), pa.array(np.diff(np.append(starts, total))), names, pa.array(np.minimum(certain, 1.0))]
+    found = pa.StructArray.from_arrays(columns, ["start", "words", "lang", "probability"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, offsets), pa.int32()), found)
+
+
+def language_spans(documents: DataFrame, learns: Column, sample_size: int = 150) -> DataFrame:
+    """``(doc_id, spans)`` for every document: its words, cut where the language changes.
+
+    A span has ``start``, the place of its first word from 0, its number of
+    ``words``, their ``lang`` and its mean ``probability``.  Words are separated
+    by white space; those without letters belong to the span around them.
 
     The model learns from the text and ``lang`` of at most ``sample_size``
     documents per language for which ``learns``, a condition on ``doc_id``, holds.
-    ``score`` is between 0 and 1.  A text that is NULL or has no letters is
-    ``und`` with score 0, and so is every text if no language can be learnt.
+    A text without letters is one span of ``und`` with probability 0, and so is
+    every text if no language can be learnt.  NULL and empty texts have no spans.
     Repeated rows are labelled each.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
@@ -197,14 +217,33 @@ def language_labels(documents: DataFrame, learns: Column, sample_size: int = 150
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                if model.languages:
-                    names, scores = text_languages(model, part.column("text"))
-                else:
-                    names, scores = [UNDETERMINED] * part.num_rows, np.zeros(part.num_rows)
-                columns = [part.column("doc_id"), pa.array(names, pa.string()), pa.array(scores)]
-                yield pa.record_batch(columns, names=["doc_id", "lang_pred", "score"])
-
-    return texts.mapInArrow(label, "doc_id long, lang_pred string, score double")
+                yield pa.record_batch([part.column("doc_id"), spans(model, part.column("text"))], names=["doc_id", "spans"])
+
+    return texts.mapInArrow(label, f"doc_id long, spans array<{SPAN}>")
+
+
+def language_labels(documents: DataFrame, learns: Column, sample_size: int = 150) -> DataFrame:
+    """``(doc_id, lang_pred, score)``: the main language of every document, from its :func:`language_spans`.
+
+    It is the language with the most words, weighed by probability; ``score``,
+    between 0 and 1, is their share of all words.  A text that is NULL or has no
+    letters is ``und`` with score 0.
+    """
+
+    def weight(lang: Column) -> Column:
+        own = F.filter("spans", lambda span: span["lang"] == lang)
+        return F.aggregate(own, F.lit(0.0), lambda total, span: total + span["words"] * span["probability"])
+
+    languages = F.array_distinct(F.col("spans.lang"))
+    main = F.array_max(F.transform(languages, lambda lang: F.struct(weight(lang).alias("weight"), lang.alias("lang"))))
+    words = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["words"])
+    found = language_spans(documents, learns, sample_size).select("doc_id", main.alias("main"), words.alias("words"))
+    share = F.least(F.col("main.weight") / F.col("words"), F.lit(1.0))
+    return found.select(
+        "doc_id",
+        F.coalesce("main.lang", F.lit(UNDETERMINED)).alias("lang_pred"),
+        F.when(F.col("words") > 0, share).otherwise(0.0).alias("score"),
+    )
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
