@@ -32,15 +32,18 @@ KINDS = {
         r"^()(.*)(\.\p{L}+)$",
     ),
     "secret": (
-        r"""(?i:\b(?:password|passwd|secret|token|api_key)\s*[=:]\s*["']?)[^\s"',;]+""",
-        r"""^(\w+\s*[=:]\s*["']?)(.*)()$""",
+        r"""(?i:(?<![\p{L}\p{N}])(?:password|passwd|secret(?:[_-](?:access[_-])?key)?|token|api[_-]?key)\s*[=:]\s*["']?)[^\s"',;]+""",
+        r"""^([\w-]+\s*[=:]\s*["']?)(.*)()$""",
     ),
     "key": (r"\bAKIA[0-9A-Z]{16}\b", r"^(AKIA)(.*)()$"),
     "ip": (r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)", r"^()(.*)()$"),
     "card": (r"(?<![\w+-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])", r"^(\d)(.*)()$"),
     "phone": (
-        r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)",
-        r"^(\+\d{1,3}(?=[ .(-])|)(.*)()$",
+        r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\w)"
+        # National numbers: 212-555-0100, 01 23 45 67 89, 020 7946 0000 or 030 1234567.
+        r"|(?<![\w+]|\d[.-])(?:(?:1[ .-])?[2-9]\d\d(?<dash>[ .-])[2-9]\d\d\k<dash>\d{4}"
+        r"|0[1-9](?<dot>[ .-])\d\d(?:\k<dot>\d\d){3}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,5})(?!\w|[.-]\d)",
+        r"^((?:\+\d{1,3}|1)(?=[ .(-])|)(.*)()$",
     ),
     "name": (
         rf"\b(?:{ADDRESSED})\b\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
