@@ -34,7 +34,7 @@ ship_with_tasks(__name__)
 LONGEST = 4  # words of a phrase
 PAIR_BITS = 27  # the bitmap of frequent pairs has 2^27 bits (16 MB)
 BITMAP_ROW = 1 << 15  # bits in one row that Spark's bitmap aggregates build
-SLICE_BYTES = 16 << 20  # text whose stripes a task merges before it passes them on
+SLICE_BYTES = 4 << 20  # text whose stripes a task merges before it passes them on
 NO_LANGUAGE = "und"
 
 STRIPE = "lang string, prefix string, next array<string>, counts array<long>"
