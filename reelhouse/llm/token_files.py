@@ -3,7 +3,8 @@
 Texts are encoded in ascending order of ``doc_id`` and written in shards.  A shard
 is compressed by Re-Pair: pairs of neighbouring ids that occur often are replaced
 by new ids, again and again, and the rules are stored with the length of what they
-stand for.  No pair spans two documents, so any document can be decoded on its own.
+stand for.  It ends when no pair is frequent any more or all symbols of two bytes are
+in use.  No pair spans two documents, so any document can be decoded on its own.
 
 The file format is a Parquet table with one row per shard:
 
@@ -47,7 +48,7 @@ ship_with_tasks(__name__)
 
 SHARD_BYTES = 24 << 20  # text per shard
 SLOT_BITS = 20  # pairs are counted in 2^20 hashed slots
-WORD_ROUNDS, TEXT_ROUNDS = 5, 1
+SYMBOLS = 1 << 16  # ids and rules together: symbols take two bytes
 RULES_PER_ROUND = 2000
 FEWEST = 8  # occurrences that make a rule worth its space
 
@@ -74,55 +75,70 @@ class WordEncoder:
     Such a tokenizer treats each word on its own, so a word that occurs a
     thousand times is encoded once.  Words of letters with punctuation behind
     them are encoded in these two parts, as the tokenizer splits them as well;
-    all others go through the whole tokenizer.
+    all others go through the whole tokenizer one by one.
     """
 
+    LETTERS_THEN_MARKS = r"^(?P<word>\p{L}+)(?P<rest>[!-&(-/:-@\[-`{-~]*)$"
+    AT_ONCE = 1000  # letter words in one text for the tokenizer
+
     def __init__(self, path: str) -> None:
         self.whole = Tokenizer.from_file(path)
         self.letters = Tokenizer(self.whole.model)
-        self.letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        parts = [self._ids(self.whole, [text])[0].tolist() for text in (" Ab  cd,\n", "ab", "cd", ",")]
+        bytes_only = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), bytes_only])
+        vocabulary = self.whole.get_vocab()
+        if any(f"{byte}</w>" not in vocabulary for byte in pre_tokenizers.ByteLevel.alphabet()):
+            raise ValueError(f"{path} does not mark the ends of words")
+        self.ends_word = np.zeros(self.whole.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        parts = [self._each(self.whole, [text])[0].tolist() for text in (" Ab  cd,\n", "ab", "cd", ",")]
         if parts[0] != parts[1] + parts[2] + parts[3]:
             raise ValueError(f"{path} does not split texts at white space and punctuation")
 
     @staticmethod
-    def _ids(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of each text, flat, and the number of ids of each."""
         ids = []
         for at in range(0, len(texts), 20_000):  # encodings are large, so few are held at a time
             ids += [encoding.ids for encoding in tokenizer.encode_batch_fast(texts[at : at + 20_000], add_special_tokens=False)]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
 
+    def _letter_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`_each` for words of lower-case letters: many are one text, and tokens that end a word part them."""
+        bounds = pa.array(np.append(np.arange(0, len(words), self.AT_ONCE), len(words)), pa.int32())
+        ids = self._each(self.letters, pc.binary_join(pa.ListArray.from_arrays(bounds, words), " ").to_pylist())[0]
+        return ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
+
+    def _plain(self, words: pa.Array) -> pa.Array:
+        """The words in the tokenizer's normal form where they have letters and ASCII punctuation only; others stay as they are."""
+        lower = pc.ascii_lower(words)
+        # Without white space of any kind in them, words can be normalised in one text and split again.
+        foreign = pc.and_(pc.invert(pc.string_is_ascii(words)), pc.match_substring_regex(words, r"^[\p{L}\p{M}]+[!-&(-/:-@\[-`{-~]*$"))
+        normal = self.whole.normalizer.normalize_str(" ".join(words.filter(foreign).to_pylist())).split(" ")
+        return pc.replace_with_mask(lower, foreign, pa.array(normal, pa.string())) if foreign.true_count else lower
+
     def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, flat, and the number of ids of each."""
-        plain = pa.array(self.whole.normalizer.normalize_str(" ".join(words.to_pylist())).split(" "), pa.string())
-        if len(plain) != len(words):  # a word holds white space beyond ASCII
-            return self._ids(self.whole, words.to_pylist())
-        parts = pc.extract_regex(plain, r"^(?P<word>\p{L}+)(?P<rest>[!-&(-/:-@\[-`{-~]*)$")
+        parts = pc.extract_regex(self._plain(words), self.LETTERS_THEN_MARKS)
         regular = parts.is_valid()
-        pieces = pa.chunked_array(
-            [pc.struct_field(parts, "word").fill_null(""), pc.struct_field(parts, "rest").fill_null("")]
-        ).combine_chunks().dictionary_encode()
-        other = words.filter(pc.invert(regular))
-        spelled = pieces.dictionary.to_pylist()
-        is_word = pc.match_substring_regex(pieces.dictionary, r"^\p{L}").to_numpy(zero_copy_only=False)
-        flat, lengths = [], np.zeros(len(spelled) + len(other), np.int64)
-        groups = ((self.letters, np.flatnonzero(is_word)), (self.whole, np.flatnonzero(~is_word)))
-        order = []
-        for tokenizer, at in groups:
-            ids, lengths[at] = self._ids(tokenizer, [spelled[i] for i in at])
-            flat.append(ids)
-            order.append(at)
-        ids, lengths[len(spelled) :] = self._ids(self.whole, other.to_pylist())
-        flat.append(ids)
-        order = np.concatenate([*order, np.arange(len(spelled), len(lengths))])
-        starts = np.empty(len(lengths), np.int64)
-        starts[order] = offsets_of(lengths[order])[:-1]
+        split = parts.filter(regular)
+        letters, marks = (pc.struct_field(split, name).dictionary_encode() for name in ("word", "rest"))
+        groups = [
+            self._letter_words(letters.dictionary),
+            self._each(self.whole, marks.dictionary.to_pylist()),
+            self._each(self.whole, words.filter(pc.invert(regular)).to_pylist()),
+        ]
+        lengths = np.concatenate([group[1] for group in groups])
+        starts = offsets_of(lengths)[:-1]
         # Two pieces per word; an irregular word is one piece and an empty one.
-        codes = pieces.indices.to_numpy().reshape(2, -1).T.astype(np.int64)
-        codes[~regular.to_numpy(zero_copy_only=False), 0] = np.arange(len(spelled), len(lengths))
-        chosen = codes.ravel()
-        return runs(np.concatenate(flat), starts[chosen], lengths[chosen]), lengths[codes].sum(axis=1)
+        regular = regular.to_numpy(zero_copy_only=False)
+        first_mark, first_other = len(letters.dictionary), len(letters.dictionary) + len(marks.dictionary)
+        lengths, starts = np.append(lengths, 0), np.append(starts, 0)
+        codes = np.full((len(words), 2), len(lengths) - 1)
+        codes[regular, 0], codes[regular, 1] = letters.indices.to_numpy(), marks.indices.to_numpy() + first_mark
+        codes[~regular, 0] = np.arange(first_other, len(lengths) - 1)
+        return runs(np.concatenate([group[0] for group in groups]), starts[codes.ravel()], lengths[codes.ravel()]), lengths[codes].sum(axis=1)
 
 
 # ---------------------------------------------------------------- grammar
@@ -137,17 +153,16 @@ class Grammar:
     right: list[int] = field(default_factory=list)
 
     def replace_pairs(
-        self, symbols: np.ndarray, lengths: np.ndarray, weights: np.ndarray | None, rounds: int
+        self, symbols: np.ndarray, lengths: np.ndarray, weights: np.ndarray | None, rules: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Replace frequent neighbours within sequences, for a number of rounds.
+        """Replace frequent neighbours within sequences until none is frequent or there are ``rules`` rules.
 
         ``weights`` says how often each sequence counts, once without it.  In each round the most
         frequent pairs become rules; where pairs overlap, the more frequent one
         is replaced.
         """
-        for _ in range(rounds):
-            if len(symbols) < 2:
-                break
+        while len(symbols) > 1 and len(self.left) < rules:
+            room = min(rules - len(self.left), RULES_PER_ROUND)
             ends = np.cumsum(lengths)
             inside = np.ones(len(symbols) - 1, bool)
             inside[ends[(ends > 0) & (ends < len(symbols))] - 1] = False
@@ -155,7 +170,7 @@ class Grammar:
             slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
             weight = None if weights is None else np.repeat(weights, lengths)[:-1][inside]
             counts = np.bincount(slots[inside], weights=weight, minlength=1 << SLOT_BITS).astype(np.int64)
-            best = np.argpartition(-counts, RULES_PER_ROUND)[:RULES_PER_ROUND]
+            best = np.argpartition(-counts, room)[:room]
             worth = np.zeros(1 << SLOT_BITS, np.int64)
             worth[best] = np.where(counts[best] >= FEWEST, counts[best], 0)
             pair_of = np.zeros(1 << SLOT_BITS, np.uint64)
@@ -214,11 +229,12 @@ def encode_shard(encoder: WordEncoder, doc_ids: pa.Array, texts: pa.Array, end_i
     occurrences = np.bincount(codes, minlength=len(lengths))
     n_tokens = int((occurrences * lengths).sum())
     grammar = Grammar(encoder.whole.get_vocab_size())
-    ids, lengths = grammar.replace_pairs(ids, lengths, occurrences, WORD_ROUNDS)
+    room = max(SYMBOLS - grammar.first, RULES_PER_ROUND)
+    ids, lengths = grammar.replace_pairs(ids, lengths, occurrences, room // 2)  # half of the rules are for pairs within words
     per_word = lengths[codes]
     symbols = runs(ids, offsets_of(lengths)[:-1][codes], per_word)
     per_text = np.diff(offsets_of(per_word)[offsets + np.arange(len(offsets))])
-    symbols, per_text = grammar.replace_pairs(symbols, per_text, None, TEXT_ROUNDS)
+    symbols, per_text = grammar.replace_pairs(symbols, per_text, None, room)
     width = 2 if grammar.first + len(grammar.left) <= 1 << 16 else 4
     return {
         "doc_ids": doc_ids.to_pylist(),
