@@ -10,11 +10,13 @@ address and their endings, and with them their gender.
 The same entity gets the same surrogate everywhere, however it is spaced or
 cased.  No two entities share a surrogate, and no surrogate is an entity that
 occurs in the corpus: all distinct entities are checked, and those that collide
-draw again.  Everything is built-in Spark expressions.
+draw again, longer ones if need be.  Everything is built-in Spark expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ KINDS = {
         r"^()(.*)(\.\p{L}+)$",
     ),
     "secret": (
-        r"""(?i:(?<![\p{L}\p{N}])(?:password|passwd|secret(?:[_-](?:access[_-])?key)?|token|api[_-]?key)\s*[=:]\s*["']?)[^\s"',;]+""",
+        r"""(?i:(?<![\p{L}\p{N}])(?:password|passwd|secret(?:[_-](?:access[_-])?key)?|token|api[_-]?key)\s*[=:]\s*["']?)[^\s"',;\p{L}\p{N}]*[\p{L}\p{N}][^\s"',;]*""",
         r"""^([\w-]+\s*[=:]\s*["']?)(.*)()$""",
     ),
     "key": (r"\bAKIA[0-9A-Z]{16}\b", r"^(AKIA)(.*)()$"),
@@ -64,7 +66,23 @@ LETTERS = (
     "αεηιουω", "βγδζθκλμνξπρστφχψ",
     "ΑΕΗΙΟΥΩ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
 )
+# Letters for all others of a script, and for what is left.
+SCRIPTS = {
+    r"\p{IsHan}": "山水木火土石田林川雪月星花草雨风",
+    r"\p{IsHiragana}": "あいうえおかきくけこさしすせそ",
+    r"\p{IsKatakana}": "アイウエオカキクケコサシスセソ",
+    r"\p{IsHangul}": "가나다라마바사아자차카타파하",
+    r"\p{IsArabic}": "بتجحدرسشصطعفقكلمنه",
+    r"\p{IsHebrew}": "אבגדהוזחטיכלמנסעפצקרשת",
+    r"\p{IsDevanagari}": "कखगचजटडतदनपबमरलवसह",
+    r"[À-ÖØ-Þ]": "ÀÂÄÅÈÉÊÎÔÖÛÜ",
+    r"[ß-öø-ÿ]": "àâäåèéêîôöûü",
+    r"\p{Lu}": "BCDFGHJKLMNPQRSTVWXZ",
+    r"\p{L}": "bcdfghjklmnpqrstvwxz",
+    r"\p{N}": "123456789",
+}
 DIGITS = "123456789"
+DRAWS_PER_LENGTH = 3  # after so many draws a surrogate gets a character more, as all of its form may be taken
 
 
 def kind_of(entity: Column) -> Column:
@@ -82,55 +100,104 @@ def _part(entity: Column, kind: Column, group: int) -> Column:
     return part
 
 
+def _bound(body: Callable[[Column], Column], **values: Column) -> Column:
+    """``body`` of a struct with the given fields, each of which is computed once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(F.struct(*[value.alias(name) for name, value in values.items()])), body), F.lit(0))
+
+
+def _same_for_all(middle: Column, kind: Column) -> Column:
+    bare = F.regexp_replace(F.lower(middle), r"[^\p{L}\p{N}@.]", "")
+    return F.when(kind.isin("phone", "card"), F.regexp_replace(middle, r"\D", "")).otherwise(bare)
+
+
 def identity(entity: Column, kind: Column) -> Column:
     """What two mentions of one entity have in common: its replaced part without case, spacing and punctuation."""
-    bare = F.regexp_replace(F.lower(_part(entity, kind, 2)), r"[^\p{L}\p{N}@.]", "")
-    return F.when(kind.isin("phone", "card"), F.regexp_replace(_part(entity, kind, 2), r"\D", "")).otherwise(bare)
+    return _bound(lambda e: _same_for_all(e["middle"], e["kind"]), middle=_part(entity, kind, 2), kind=kind)
 
 
 # ---------------------------------------------------------------- replacement
 
 
-def surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Column:
-    """The ``attempt``-th surrogate of an entity under a secret key."""
-    middle = _part(entity, kind, 2)
-    seed = F.sha2(F.concat_ws("\x1f", F.lit(key), kind, identity(entity, kind), attempt.cast("string")), 256)
+def _draw(seed: Column, place: Column, choices: int | Column) -> Column:
+    return F.pmod(F.xxhash64(seed, place), F.lit(choices) if isinstance(choices, int) else choices).cast("int")
 
-    def draw(place: Column, choices: int | Column) -> Column:
-        return F.pmod(F.xxhash64(seed, place), F.lit(choices) if isinstance(choices, int) else choices).cast("int")
 
-    def character(place: Column) -> Column:
-        own = F.substring(middle, place, F.lit(1))
-        # Counted without punctuation, so that spacing doesn't change the surrogate.
-        rank = F.length(F.regexp_replace(F.substring(middle, F.lit(1), place), r"[^\p{L}\p{N}]", ""))
-        new = F.when(own.rlike("[1-9]"), F.substring(F.lit(DIGITS), draw(rank, 9) + 1, F.lit(1)))
-        new = new.when(own == "0", draw(rank, 10).cast("string"))
-        ends_name = (kind == "name") & ~F.substring(middle, place + 1, F.lit(1)).rlike(r"\p{L}")
-        new = new.when(ends_name, own)
-        new = new.when((kind == "secret") & middle.rlike("^[0-9a-f]+$"), F.substring(F.lit("abcdef"), draw(rank, 6) + 1, F.lit(1)))
+def _pick(letters: str, seed: Column, place: Column) -> Column:
+    return F.substring(F.lit(letters), _draw(seed, place, len(letters)) + 1, F.lit(1))
+
+
+def _replaced(e: Column) -> Column:
+    """The surrogate of an entity's replaced part, character by character."""
+
+    def character(c: Column) -> Column:
+        own, rank, seed = c["own"], c["rank"], e["seed"]
+        new = F.when(own.rlike("[1-9]"), _pick(DIGITS, seed, rank)).when(own == "0", _pick("0" + DIGITS, seed, rank))
+        new = new.when((e["kind"] == "name") & ~F.substring(e["middle"], c["place"] + 1, F.lit(1)).rlike(r"\p{L}"), own)
+        new = new.when(e["hexadecimal"], _pick("abcdef", seed, rank))
         for letters in LETTERS:
-            new = new.when(F.lit(letters).contains(own), F.substring(F.lit(letters), draw(rank, len(letters)) + 1, F.lit(1)))
+            new = new.when(F.lit(letters).contains(own), _pick(letters, seed, rank))
+        for script, letters in SCRIPTS.items():
+            new = new.when(own.rlike(script), _pick(letters, seed, rank))
         return new.otherwise(own)
 
-    drawn = F.array_join(F.transform(F.sequence(F.lit(1), F.greatest(F.length(middle), F.lit(1))), character), "")
-    whole = F.concat(_part(entity, kind, 1), drawn, _part(entity, kind, 3))
+    def placed(place: Column) -> Column:
+        # Counted without punctuation, so that spacing doesn't change the surrogate.
+        rank = F.length(F.regexp_replace(F.substring(e["middle"], F.lit(1), place), r"[^\p{L}\p{N}]", ""))
+        return F.struct(place.alias("place"), F.substring(e["middle"], place, F.lit(1)).alias("own"), rank.alias("rank"))
+
+    places = F.when(F.length(e["middle"]) > 0, F.sequence(F.lit(1), F.length(e["middle"]))).otherwise(F.array().cast("array<int>"))
+    drawn = F.array_join(F.transform(F.transform(places, placed), character), "")
+
+    # Longer surrogates grow behind their first character, by digits if they have no letters.
+    def added(place: Column) -> Column:
+        return F.when(e["middle"].rlike(r"\p{L}"), _pick(LETTERS[1], e["seed"], -place)).otherwise(_pick(DIGITS, e["seed"], -place))
+
+    more = F.array_join(F.transform(F.sequence(F.lit(1), F.floor(e["attempt"] / DRAWS_PER_LENGTH).cast("int")), added), "")
+    grows = (e["attempt"] >= DRAWS_PER_LENGTH) & (e["kind"] != "card")
+    return _bound(
+        lambda d: F.when(grows, F.concat(F.substring(d["drawn"], F.lit(1), F.lit(1)), more, F.substring(d["drawn"], F.lit(2), F.length(d["drawn"])))).otherwise(d["drawn"]),
+        drawn=drawn,
+    )
+
+
+def _address(e: Column) -> Column:
+    """An IPv4 address with parts as long as the entity's, or of any length once those may be taken."""
 
     def octet(own: Column, place: Column) -> Column:
         low = F.when(F.length(own) == 1, 1).when(F.length(own) == 2, 10).otherwise(100)
         span = F.when(F.length(own) == 1, 9).when(F.length(own) == 2, 90).otherwise(155)
-        return (low + draw(place, span)).cast("string")
+        as_long = low + _draw(e["seed"], place, span)
+        return F.when(e["attempt"] < DRAWS_PER_LENGTH, as_long).otherwise(1 + _draw(e["seed"], place, 254)).cast("string")
 
-    def passes(card: Column) -> Column:
-        return F.call_function("luhn_check", F.regexp_replace(card, r"\D", ""))
+    return F.array_join(F.transform(F.split(e["entity"], r"\."), octet), ".")
 
-    body = F.substring(whole, F.lit(1), F.length(whole) - 1)
+
+def _passes(card: Column) -> Column:
+    return F.call_function("luhn_check", F.regexp_replace(card, r"\D", ""))
+
+
+def _with_check_digit(card: Column) -> Column:
+    body = F.substring(card, F.lit(1), F.length(card) - 1)
     endings = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda digit: F.concat(body, digit.cast("string")))
-    valid = F.element_at(F.filter(endings, lambda card: passes(card)), 1)
-    return (
-        F.when(kind == "ip", F.array_join(F.transform(F.split(entity, r"\."), octet), "."))
-        .when((kind == "card") & passes(entity), valid)
-        .otherwise(whole)
-    )
+    return F.get(F.filter(endings, _passes), F.lit(0))
+
+
+def surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Column:
+    """The ``attempt``-th surrogate of an entity under a secret key."""
+
+    def drawn(e: Column) -> Column:
+        whole = F.concat(e["head"], _replaced(e), e["tail"])
+        card = (e["kind"] == "card") & _passes(e["entity"])
+        return F.when(e["kind"] == "ip", _address(e)).when(card, _bound(lambda w: _with_check_digit(w["card"]), card=whole)).otherwise(whole)
+
+    def seeded(e: Column) -> Column:
+        seed = F.sha2(F.concat_ws("\x1f", F.lit(key), e["kind"], _same_for_all(e["middle"], e["kind"]), e["attempt"].cast("string")), 256)
+        hexadecimal = (e["kind"] == "secret") & e["middle"].rlike("^[0-9a-f]+$")
+        kept = {name: e[name] for name in ("entity", "kind", "attempt", "head", "middle", "tail")}
+        return _bound(drawn, seed=seed, hexadecimal=hexadecimal, **kept)
+
+    parts = {name: _part(entity, kind, group) for group, name in enumerate(("head", "middle", "tail"), 1)}
+    return _bound(seeded, entity=entity, kind=kind, attempt=attempt, **parts)
 
 
 def _redrawn(entities: DataFrame, key: str) -> DataFrame:
@@ -189,6 +256,6 @@ def pseudonymised(documents: DataFrame, key: str) -> DataFrame:
     )
 
 
-def pseudonymised_documents(spark: SparkSession, root: str, key: str = "rotate-this-key") -> DataFrame:
-    """All documents with surrogates for personal data."""
+def pseudonymised_documents(spark: SparkSession, root: str, key: str) -> DataFrame:
+    """All documents with surrogates for personal data, drawn with the secret ``key``."""
     return pseudonymised(read_table(spark, root, "documents"), key)
