@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.words import list_array, mix, shingle_sets, shingle_windows, slices, split_words
-from reelhouse.llm.row_ids import identified
+from reelhouse.llm.row_ids import identified, without
 from reelhouse.shipping import ship_with_tasks
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import written
@@ -238,8 +238,7 @@ def contained_items(documents: DataFrame, items: DataFrame, percent: int = 80, w
 def without_contaminated(documents: DataFrame, items: DataFrame, **settings) -> DataFrame:
     """The documents that contain no item.  Rows without an id get one made from their content."""
     documents = identified(documents)
-    leaks = written(contained_items(documents, items, **settings).select(F.col("doc_id").alias("_leak")).distinct(), "leaks")
-    return documents.join(leaks, F.col("doc_id") == F.col("_leak"), "left_anti")
+    return without(documents, written(contained_items(documents, items, **settings).select("doc_id").distinct(), "leaks"))
 
 
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -20,16 +20,22 @@ def identified(documents: DataFrame) -> DataFrame:
     return documents.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), made))
 
 
+def without(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not in ``ids``, whatever their columns are called."""
+    d, i = documents.alias("d"), ids.select("doc_id").alias("i")
+    return d.join(i, F.col("d.doc_id") == F.col("i.doc_id"), "left_anti")
+
+
 def one_row_per_id(documents: DataFrame) -> DataFrame:
     """One row of every ``doc_id``; of different rows with one id, always the same.
 
     Only rows whose id repeats are moved.
     """
-    repeated = documents.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id")
+    repeated = documents.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id")
     repeated = written(repeated, "repeated-ids")
     if repeated.isEmpty():
         return documents
-    same = F.col("doc_id") == F.col("_id")
-    row = F.min_by(F.struct(*documents.columns), F.xxhash64(*documents.columns)).alias("_row")
-    chosen = documents.join(repeated, same, "left_semi").groupBy("doc_id").agg(row).select("_row.*")
-    return documents.join(repeated, same, "left_anti").unionByName(written(chosen, "repeated-documents"))
+    row = F.min_by(F.struct(*documents.columns), F.xxhash64(*documents.columns)).alias("row")
+    several = documents.alias("d").join(repeated.alias("r"), F.col("d.doc_id") == F.col("r.doc_id"), "left_semi")
+    chosen = several.groupBy("doc_id").agg(row).select("row.*")
+    return without(documents, repeated).unionByName(written(chosen, "repeated-documents"))

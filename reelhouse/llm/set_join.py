@@ -36,8 +36,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelhouse.llm.components import components
 from reelhouse.llm.words import list_array, mix, shingle_sets, slices
-from reelhouse.operators.graph import component_roots
 from reelhouse.shipping import ship_with_tasks
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import written
@@ -247,7 +247,7 @@ def _linked(pairs: DataFrame, documents: DataFrame, classes: DataFrame, width: i
 
 def _components(links: DataFrame) -> DataFrame:
     """``(set_id, component)`` of every set that has a link."""
-    return component_roots(links).select(F.col("person").alias("set_id"), "component")
+    return components(links).withColumnRenamed("id", "set_id")
 
 
 def near_duplicate_classes(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:

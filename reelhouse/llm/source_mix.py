@@ -98,15 +98,16 @@ def mixed(documents: DataFrame, seed: int = 20, **settings) -> DataFrame:
     plan = mixing_plan(documents, seed=seed, **settings)
     fewest = plan.groupBy("source").agg(F.min("copies").alias("least"), F.max("copies").alias("most"))
     last = plan.alias("p").join(fewest.alias("f"), F.col("p.source").eqNullSafe(F.col("f.source")))
-    last = last.groupBy(F.col("f.source").alias("_source")).agg(
-        F.first("least").alias("_least"),
-        F.max(F.when(F.col("copies") > F.col("least"), F.struct("place", "doc_id"))).alias("_last"),
+    last = last.groupBy("f.source").agg(
+        F.first("least").alias("least"),
+        F.max(F.when(F.col("copies") > F.col("least"), F.struct("place", "doc_id"))).alias("last"),
     )
     last = written(last, "queue-ends")
     here = F.struct(shuffle_key(seed).alias("place"), F.col("doc_id").cast("long").alias("doc_id"))
-    copies = F.col("_least") + F.when(here <= F.col("_last"), 1).otherwise(0)
-    joined = documents.join(last, F.col("source").eqNullSafe(F.col("_source")))
-    return joined.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).select(*documents.columns)
+    placed = documents.select(F.struct("*").alias("row"), here.alias("here"), "source")
+    joined = placed.alias("p").join(last.alias("l"), F.col("p.source").eqNullSafe(F.col("l.source")))
+    copies = F.col("least") + F.when(F.col("here") <= F.col("last"), 1).otherwise(0)
+    return joined.select(F.explode(F.array_repeat("row", copies)).alias("row")).select("row.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
