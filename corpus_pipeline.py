@@ -14,33 +14,34 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.decontaminate import without_contaminated
 from reelhouse.llm.quality import quality_scores
-from reelhouse.llm.row_ids import identified, one_row_per_id
+from reelhouse.llm.row_ids import identified, one_row_per_id, without
 from reelhouse.llm.set_join import near_duplicate_classes
-from reelhouse.llm.source_mix import mixed
+from reelhouse.llm.source_mix import WORD, mixed
 from reelhouse.llm.token_files import tokenised
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import written
 
+FEWEST_WORDS = 8
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that are more likely good than bad, learnt from all quality labels."""
     docs = identified(docs)
     scores = quality_scores(docs, read_table(spark, root, "labels"), F.lit(True))
-    rejected = written(scores.where("predicted = 0").select(F.col("doc_id").alias("_id")).distinct(), "rejected")
-    return docs.join(rejected, F.col("doc_id") == F.col("_id"), "left_anti")
+    return without(docs, written(scores.where("predicted = 0").select("doc_id").distinct(), "rejected"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of every group of near copies, the one with the smallest id, and one row of every id."""
     docs = one_row_per_id(identified(docs))
     classes = near_duplicate_classes(docs)
-    copies = written(classes.where("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct(), "copies")
-    return docs.join(copies, F.col("doc_id") == F.col("_id"), "left_anti")
+    return without(docs, written(classes.where("doc_id != component_id").select("doc_id").distinct(), "copies"))
 
 
 def keep_clean_of_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    return without_contaminated(docs, read_table(spark, root, "benchmark"))
+    """Documents that contain no benchmark item of ``FEWEST_WORDS`` words or more: shorter ones are in clean texts too."""
+    items = read_table(spark, root, "benchmark")
+    return without_contaminated(docs, items.where(F.regexp_count("text", F.lit(WORD)) >= FEWEST_WORDS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
