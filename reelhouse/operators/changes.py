@@ -25,10 +25,14 @@ FEED_KEY_COLUMNS = ("change_id", "show_id", "change_type", "updated_at", "receiv
 
 def dedup_changes(changes: DataFrame) -> DataFrame:
     """One row per ``change_id``: its earliest delivery, all columns unchanged."""
+    return _first_deliveries(changes, "change_id")
+
+
+def _first_deliveries(changes: DataFrame, *by: str) -> DataFrame:
+    """The earliest delivery of each group; of several the smallest row, column by column, NULL first."""
     columns = changes.columns
-    first = changes.groupBy("change_id").agg(
-        F.min_by(F.struct(*[F.col(c) for c in columns]), F.col("received_at")).alias("_c")
-    )
+    arrival = [F.col("received_at").alias("_arrived")] if "received_at" in columns else []
+    first = changes.groupBy(*[F.col(c).alias(f"_{c}") for c in by]).agg(F.min(F.struct(*arrival, *columns)).alias("_c"))
     return first.select(*[F.col(f"_c.{c}").alias(c) for c in columns])
 
 
@@ -62,15 +66,13 @@ def winning_changes(changes: DataFrame) -> DataFrame:
     """Per ``show_id``, the change with the greatest ``(updated_at, change_id)``.
 
     Among deliveries of that change the earliest arrival wins, as in
-    :func:`dedup_changes`.  ``max_by`` is an ordinary aggregate, so a title with
+    :func:`dedup_changes`.  Both steps are ordinary aggregates, so a title with
     millions of changes is reduced in every task before the shuffle.
     """
     columns = changes.columns
-    order = [F.col("updated_at"), F.col("change_id")]
-    if "received_at" in columns:
-        order.append(-F.unix_micros("received_at"))
-    winners = changes.groupBy("show_id").agg(F.max_by(F.struct(*columns), F.struct(*order)).alias("_w"))
-    return winners.select(*[F.col(f"_w.{c}").alias(c) for c in columns])
+    once = _first_deliveries(changes, "show_id", "updated_at", "change_id")
+    latest = F.max_by(F.struct(*columns), F.struct("updated_at", "change_id")).alias("_w")
+    return once.groupBy(F.col("show_id").alias("_show_id")).agg(latest).select(*[F.col(f"_w.{c}").alias(c) for c in columns])
 
 
 def apply_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:

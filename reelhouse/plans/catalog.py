@@ -7,7 +7,7 @@ and pushes the exact type filter into the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,39 +56,34 @@ CLEAN_TABLE_SCHEMA = T.StructType(
 CATALOG_SOURCE = "catalog_raw"
 
 
-def write_clean_partitions(clean_rows: DataFrame, path: str, source: F.Column | str) -> None:
-    """Write clean rows into the clean catalog table, replacing only their ``source`` partitions.
+def write_clean_partitions(spark: SparkSession, root: str, clean_rows: DataFrame, source: Column, sources: DataFrame) -> DataFrame:
+    """Write clean rows into the clean catalog table, replacing only the rows of ``sources``; returns the rows written.
 
     The table is partitioned by where rows came from (the raw listing table or
     a partner file), so reloading one source never touches the others and a
     rerun replaces instead of appending.
     """
-    src = F.lit(source) if isinstance(source, str) else source
-    (
-        clean_rows.select(*cleaning.CLEAN_COLUMNS, src.alias("source"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source")
-        .parquet(path)
-    )
+    publication = storage.Publication(spark, root)
+    rows = clean_rows.select(*cleaning.CLEAN_COLUMNS, source.alias("source"))
+    written = publication.write("catalog_clean", rows, partition_by=("source",), parts=sources)
+    publication.finish()
+    return written.select(*cleaning.CLEAN_COLUMNS)
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     """The clean catalog table at ``path`` with its ``source`` partition column."""
-    return spark.read.schema(CLEAN_TABLE_SCHEMA).parquet(path)
+    return storage.read_parted_table(spark, path, CLEAN_TABLE_SCHEMA, "source")
 
 
 def clean_table_path(spark: SparkSession, root: str) -> str:
-    """Where the clean catalog table of the listings under ``root`` lives."""
-    return storage.table_path(spark, root, "catalog_clean")
+    """Where the clean catalog table of the listings under ``root`` lives; it stays there for good."""
+    return storage.parted_table_folder(spark, root, "catalog_clean")
 
 
 def catalog_clean(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean catalog of ``catalog_raw`` as a table and return it read back."""
-    path = clean_table_path(spark, root)
-    write_clean_partitions(clean(spark, root), path, CATALOG_SOURCE)
-    table = read_clean_table(spark, path)
-    return table.where(F.col("source") == CATALOG_SOURCE).select(*cleaning.CLEAN_COLUMNS)
+    source = F.lit(CATALOG_SOURCE)
+    return write_clean_partitions(spark, root, clean(spark, root), source, spark.range(1).select(source))
 
 
 CATALOG_CLEAN_SQL = with_clean("SELECT * FROM clean")
@@ -97,9 +92,7 @@ CATALOG_CLEAN_SQL = with_clean("SELECT * FROM clean")
 def rejected_date_rows(spark: SparkSession, root: str) -> DataFrame:
     """Quarantine the listings the clean catalog drops for their added date, and return them."""
     rejected = cleaning.rejected_date_rows(read_listings(spark, root))
-    path = storage.table_path(spark, root, "quarantine_rejected_dates")
-    rejected.write.mode("overwrite").parquet(path)
-    return spark.read.schema(rejected.schema).parquet(path)
+    return storage.publish(spark, root, "quarantine_rejected_dates", rejected)
 
 
 REJECTED_DATE_ROWS_SQL = f"""
@@ -735,8 +728,7 @@ def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
 def catalog_validation_report(spark: SparkSession, root: str) -> DataFrame:
     """Flag every raw listing; write rows with any issue to a quarantine table."""
     flagged = quality.validation_flags(read_listings(spark, root), read_rating_guide(spark, root))
-    path = storage.table_path(spark, root, "quarantine_validation")
-    flagged.where(F.col("n_issues") > 0).write.mode("overwrite").parquet(path)
+    storage.publish(spark, root, "quarantine_validation", flagged.where(F.col("n_issues") > 0))
     return flagged.select("show_id", *quality.VALIDATION_FLAGS, "n_issues")
 
 
@@ -813,31 +805,16 @@ def stratified_title_sample(spark: SparkSession, root: str, fraction: float = 0.
 
 # ---------------------------------------------------------------- export
 
-EXPORT_SCHEMA = T.StructType(
-    [f for f in CLEAN_TABLE_SCHEMA.fields if f.name != "source"]
-    + [T.StructField("exact_type", T.StringType()), T.StructField("added_year", T.IntegerType())]
-)
-
-
-def export_partitioned(clean_rows: DataFrame, path: str) -> None:
-    """Write clean rows into ``path`` in folders by type and year added, replacing earlier output.
+def catalog_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
+    """The clean catalog written in folders by type and year added, read back.
 
     A rebalance on the folder keys lets adaptive execution split a folder that
     holds a large share of all rows over several tasks (and files) and merge
     small ones, so no task writes a hot folder alone.  Folder names cannot tell
     an empty type from a missing one, so files also hold it as ``exact_type``.
     """
-    rows = clean_rows.withColumn("added_year", F.year("effective_date")).withColumn("exact_type", F.col("type"))
-    rows.hint("rebalance", "type", "added_year").write.mode("overwrite").partitionBy("type", "added_year").parquet(
-        path
-    )
-
-
-def catalog_partitioned_export(spark: SparkSession, root: str) -> DataFrame:
-    """The clean catalog written in folders by type and year added, read back."""
-    path = storage.table_path(spark, root, "catalog_export")
-    export_partitioned(clean(spark, root), path)
-    table = spark.read.schema(EXPORT_SCHEMA).parquet(path)
+    rows = clean(spark, root).withColumn("added_year", F.year("effective_date")).withColumn("exact_type", F.col("type"))
+    table = storage.publish(spark, root, "catalog_export", rows.hint("rebalance", "type", "added_year"), ("type", "added_year"))
     return table.withColumn("type", F.col("exact_type")).select(*cleaning.CLEAN_COLUMNS, "added_year")
 
 

@@ -10,6 +10,12 @@ from reelhouse.functions.columns import utc_hour
 from reelhouse.operators import changes
 from reelhouse.sources.tables import LISTING_COLUMNS, read_changes, read_listings
 
+# Of a change's deliveries the first to arrive counts; of several, the smallest row.
+_FIRST_DELIVERY = (
+    "received_at, change_id, show_id NULLS FIRST, change_type NULLS FIRST, updated_at NULLS FIRST, "
+    + ", ".join(f'"{c}" NULLS FIRST' for c in LISTING_COLUMNS[1:])
+)
+
 _FEED_COLUMNS = (
     "change_id, show_id, change_type, updated_at, received_at, type, title, director, \"cast\", country, "
     "date_added, release_year, rating, duration, listed_in, description"
@@ -18,7 +24,7 @@ _FEED_COLUMNS = (
 # One delivery per change: the earliest arrival.
 _DEDUP_SQL = f"""
 SELECT {_FEED_COLUMNS} FROM (
-  SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY received_at) AS _r FROM catalog_updates)
+  SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY {_FIRST_DELIVERY}) AS _r FROM catalog_updates)
 WHERE _r = 1
 """
 
@@ -83,9 +89,7 @@ FROM numbered GROUP BY show_id, burst)"""
 def catalog_scd2_history(spark: SparkSession, root: str) -> DataFrame:
     """Build the version history of every title in the feed and write it as a table."""
     history = changes.scd2_history(read_changes(spark, root))
-    path = storage.table_path(spark, root, "catalog_history")
-    history.write.mode("overwrite").parquet(path)
-    return spark.read.schema(history.schema).parquet(path)
+    return storage.publish(spark, root, "catalog_history", history)
 
 
 CATALOG_SCD2_HISTORY_SQL = _with_dedup(
@@ -100,9 +104,7 @@ FROM dedup WINDOW w AS (PARTITION BY show_id ORDER BY updated_at, change_id)"""
 def catalog_update_merge(spark: SparkSession, root: str) -> DataFrame:
     """Apply the whole feed to the raw catalog and write the current catalog as a table."""
     current = changes.apply_changes(read_listings(spark, root), read_changes(spark, root))
-    path = storage.table_path(spark, root, "catalog_current")
-    current.write.mode("overwrite").parquet(path)
-    return spark.read.schema(current.schema).parquet(path)
+    return storage.publish(spark, root, "catalog_current", current)
 
 
 _QUOTED = ", ".join(f'"{c}"' for c in LISTING_COLUMNS)
@@ -110,7 +112,7 @@ _QUOTED = ", ".join(f'"{c}"' for c in LISTING_COLUMNS)
 CATALOG_UPDATE_MERGE_SQL = f"""
 WITH winners AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY updated_at DESC, change_id DESC, received_at) AS _r
+    SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY updated_at DESC, change_id DESC, {_FIRST_DELIVERY}) AS _r
     FROM catalog_updates) WHERE _r = 1
 )
 SELECT {_QUOTED}, CAST(NULL AS TIMESTAMPTZ) AS updated_at FROM (
@@ -131,7 +133,7 @@ _SAME = " AND ".join(f'r."{c}" IS NOT DISTINCT FROM w."{c}"' for c in LISTING_CO
 CATALOG_SNAPSHOT_DIFF_SQL = f"""
 WITH winners AS (
   SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY updated_at DESC, change_id DESC, received_at) AS _r
+    SELECT *, row_number() OVER (PARTITION BY show_id ORDER BY updated_at DESC, change_id DESC, {_FIRST_DELIVERY}) AS _r
     FROM catalog_updates) WHERE _r = 1
 )
 SELECT w.show_id,

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelhouse import storage
 from reelhouse.operators import cleaning
-from reelhouse.plans.catalog import CATALOG_SOURCE, clean_table_path, read_clean_table, write_clean_partitions
+from reelhouse.plans.catalog import write_clean_partitions
 from reelhouse.sources.listing_csv import audit_files, parse_lines_default_dialect, parse_lines_strict
 from reelhouse.sources.tables import LISTING_COLUMNS, read_listing_lines
 
@@ -18,27 +17,14 @@ def listing_csv_default_dialect_ingest(spark: SparkSession, root: str) -> DataFr
     return parse_lines_default_dialect(read_listing_lines(spark, root))
 
 
-RECORDS_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        *[T.StructField(c, T.StringType()) for c in LISTING_COLUMNS],
-        T.StructField("n_fields", T.IntegerType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
-
-
-def ingest_strict(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def write_records(publication: storage.Publication, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse partner files as RFC 4180 and write the good records and the quarantine in one pass.
 
     Both go to one table partitioned by ``status``: its ``status=good`` folder is
     the raw listing table of the deliveries, ``status=bad`` the quarantine, each
     readable as a table of its own.  Returns both, read back.
     """
-    good, bad, _ = parse_lines_strict(read_listing_lines(spark, root))
+    good, bad, _ = parse_lines_strict(lines)
     empty = F.lit(None).cast("string")
     tagged = good.select(
         "file_name", "line_no", *LISTING_COLUMNS,
@@ -50,14 +36,20 @@ def ingest_strict(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
             "n_fields", "reason", "text", F.lit("bad").alias("status"),
         )
     )
-    path = storage.table_path(spark, root, "listing_records")
-    tagged.write.mode("overwrite").partitionBy("status").parquet(path)
-    table = spark.read.schema(RECORDS_SCHEMA).parquet(path)
+    table = publication.write("listing_records", tagged, partition_by=("status",))
     records = table.where(F.col("status") == "good").select("file_name", "line_no", *LISTING_COLUMNS)
     quarantine = table.where(F.col("status") == "bad").select("file_name", "line_no", "n_fields", "reason", "text")
     return records, quarantine
 
 
+def ingest_strict(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Publish the good records of the partner files and the quarantine, and return both."""
+    publication = storage.Publication(spark, root)
+    tables = write_records(publication, read_listing_lines(spark, root))
+    publication.finish()
+    return tables
+
+
 def listing_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Good records of the partner files, one row per record with its file and first line."""
     good, _ = ingest_strict(spark, root)
@@ -77,9 +69,6 @@ def listing_files_clean(spark: SparkSession, root: str) -> DataFrame:
     adds nothing twice.
     """
     good, _ = ingest_strict(spark, root)
-    clean_rows = cleaning.clean_catalog(good, keep=("file_name",))
-    path = clean_table_path(spark, root)
-    write_clean_partitions(clean_rows, path, F.col("file_name"))
-    files = read_listing_lines(spark, root).select(F.col("file_name").alias("source")).distinct()
-    table = read_clean_table(spark, path).where(F.col("source") != CATALOG_SOURCE)
-    return table.join(files, "source", "left_semi").select(*cleaning.CLEAN_COLUMNS)
+    clean_rows = cleaning.clean_catalog(good, keep=("file_name",)).hint("rebalance", "file_name")
+    files = read_listing_lines(spark, root).select("file_name")
+    return write_clean_partitions(spark, root, clean_rows, F.col("file_name"), files)
