@@ -31,6 +31,27 @@ DIMENSION_BLOCK = 16
 EXACT = 2.0**53  # integers up to here are exact in double precision
 
 
+def exact_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Inner products of all pairs as 64-bit integers; one that does not fit is the greatest or smallest of them."""
+    scores = queries @ vectors.T
+    largest = [np.abs(m.astype(np.float64)).max(axis=1, initial=0) for m in (queries, vectors)]
+    limits = np.iinfo(np.int64)
+    for q, v in zip(*np.nonzero(largest[0][:, None] * largest[1] * queries.shape[1] >= 2.0**63), strict=True):
+        exact = sum(a * b for a, b in zip(queries[q].tolist(), vectors[v].tolist(), strict=True))
+        scores[q, v] = min(max(exact, limits.min), limits.max)
+    return scores
+
+
+def _best_of_all(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """:func:`best_matches` for components whose products are not exact in double precision."""
+    found = []
+    for scores, query_id in zip(exact_products(queries.astype(np.int64), vectors.astype(np.int64)), query_ids, strict=True):
+        order = np.lexsort((ids, ~scores))  # ~ turns the order around without overflow
+        order = order[ids[order] != query_id][:k]
+        found.append((np.full(len(order), query_id), ids[order], scores[order]))
+    return tuple(np.concatenate([part[i] for part in found]).astype(np.int64) for i in range(3))
+
+
 def best_matches(
     queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,7 +63,7 @@ def best_matches(
     wanted = queries.astype(np.float64)
     dims = columns.shape[0]
     if dims and dims * np.abs(wanted).max(initial=0) * np.abs(columns).max(initial=0) >= EXACT:
-        raise OverflowError("components are too large for exact inner products")
+        return _best_of_all(queries, query_ids, vectors, ids, k)
     starts = range(0, dims, DIMENSION_BLOCK)
     # Lengths of what remains after each block, for queries and candidates.
     left_q = [np.sqrt((wanted[:, s + DIMENSION_BLOCK :] ** 2).sum(axis=1)) for s in starts]

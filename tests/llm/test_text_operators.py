@@ -116,6 +116,21 @@ def test_search_equals_brute_force():
         assert found[found[:, 0] == query][:, 1:].tolist() == [[i, scores[i]] for i in order]
 
 
+def test_search_over_several_blocks_with_large_components(spark):
+    vectors = RANDOM.integers(-20_000, 20_000, (60, 384))
+    vectors[3] *= 1 << 22
+    vectors[4], vectors[5] = 1 << 40, -(1 << 40)
+    rows = [(i, vector.tolist()) for i, vector in enumerate(vectors)]
+    frame = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = vector_search.top_matches(frame, F.col("vec_id") % 4 == 0, query_block=4, candidate_block=16).orderBy("query_id", "rank").collect()
+    low, high = -(1 << 63), (1 << 63) - 1
+    expected = []
+    for query, own in rows[::4]:
+        scores = [(-min(max(sum(a * b for a, b in zip(own, other)), low), high), i) for i, other in rows if i != query]
+        expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(sorted(scores)[:5], 1)]
+    assert [tuple(r) for r in found] == expected
+
+
 def test_search_skips_unusable_vectors(spark):
     nan = float("nan")
     rows = [(0, [1.0, 0.5]), (1, [1.0, 1.0]), (2, [nan, 1.0]), (3, None), (4, [None, 1.0]), (5, [1.0]), (1, [1.0, 1.0])]
