@@ -237,3 +237,27 @@ def arrival_delay_by_day(changes: DataFrame, late_seconds: int = 3600) -> DataFr
         F.avg("_delay").alias("avg_delay_seconds"),
         F.max("_delay").cast("long").alias("max_delay_seconds"),
     )
+
+
+def catalog_size_history(catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    """``(day, n_titles, n_added, n_removed)`` for every day from the first to the last in the feed.
+
+    Each title has one row per day on which it changed, with whether it is held at that
+    day's end; entries and exits are counted per day and added up over the full calendar.
+    """
+    days = changes.withColumn("day", utc_date("updated_at"))
+    last = _first_deliveries(days, "show_id", "updated_at", "change_id").groupBy("show_id", "day")
+    last = last.agg(F.max_by("change_type", F.struct("updated_at", "change_id")).alias("change_type"))
+    listed = catalog.where(F.col("show_id").isNotNull()).select("show_id").distinct()
+    before = listed.join(last, "show_id", "left_semi").select("show_id", F.lit(True).alias("listed"))
+    earlier = Window.partitionBy("show_id").orderBy("day")
+    held = last.join(before, "show_id", "left").withColumn("held", F.col("change_type") == "upsert")
+    held = held.withColumn("was", F.coalesce(F.lag("held").over(earlier), "listed", F.lit(False)))
+    moves = held.groupBy("day").agg(
+        F.count_if(F.col("held") & ~F.col("was")).alias("n_added"), F.count_if(~F.col("held") & F.col("was")).alias("n_removed")
+    )
+    span = F.when(F.min("day").isNotNull(), F.sequence(F.min("day"), F.max("day")))
+    calendar = moves.agg(span.alias("days")).select(F.explode("days").alias("day"))
+    daily = calendar.join(moves, "day", "left").fillna(0, ["n_added", "n_removed"])
+    total = F.lit(listed.count()) + F.sum(F.col("n_added") - F.col("n_removed")).over(Window.orderBy("day"))  # one row per day
+    return daily.select("day", total.alias("n_titles"), "n_added", "n_removed")

@@ -23,6 +23,9 @@ def column_profile(raw: DataFrame, columns: tuple[str, ...] = LISTING_COLUMNS) -
         [], list(columns), "column_name", "value"
     )
     per_value = long.groupBy("column_name", "value").agg(F.count("*").alias("_n"))
+    # A row for every column that counts nothing keeps the profile whole when the table is empty.
+    names = raw.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    per_value = per_value.unionByName(names.select("column_name", F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("_n")))
     return per_value.groupBy("column_name").agg(
         F.sum("_n").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("n_null"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse import storage
+from reelhouse.functions.columns import list_items
 from reelhouse.operators import cleaning, profiles, quality, reports, suite
 from reelhouse.plans.sql_parts import (
     COUNTRY_SQL,
@@ -777,30 +778,28 @@ def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_top_cast(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
-    """The ``k`` most frequent cast items over all rows, types pooled.
+def approx_top_cast(spark: SparkSession, root: str, k: int = 100, tracked: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent cast items over all rows, types pooled, with estimated counts.
 
-    Counts combine map-side and the top-k runs per task before one small
-    final merge, so memory per task stays bounded by the distinct names it sees.
+    One heavy-hitter sketch per task tracks up to ``tracked`` people and the sketches are
+    merged, so memory and shuffle stay the same however many people there are.  An
+    estimate is off by less than 4 / ``tracked`` of all items, which finds everyone above 1%.
     """
-    from reelhouse.functions.columns import list_items
-    from reelhouse.operators.ranking import global_top
-
     people = clean(spark, root).select(F.explode(list_items("cast")).alias("person"))
-    counts = people.groupBy("person").agg(F.count("*").alias("est_count"))
-    return global_top(counts, [F.col("est_count").desc(), F.col("person").asc()], k).select("person", "est_count")
+    top = people.agg(F.expr(f"approx_top_k(person, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("person"), F.col("count").alias("est_count"))
 
 
 def stratified_title_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """Keep each clean listing independently with probability ``fraction``.
 
-    Every type value is sampled at the same rate, so strata keep their shares;
-    the seed makes a rerun over the same files give the same rows.
+    A row is kept by a hash of its place in its file and the seed.  Every type value is
+    sampled at the same rate, and the same seed gives the same rows however files are split over tasks.
     """
-    rows = clean(spark, root).select(
-        "show_id", "type", "title", "country", "release_year", "rating", "duration", "genre", "effective_date"
-    )
-    return rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.element_at(F.split("_metadata.file_path", "/"), -1), "_metadata.row_index")
+    raw = read_listings(spark, root).select("*", (F.pmod(place, F.lit(1 << 40)) / F.lit(1 << 40)).alias("draw"))
+    rows = cleaning.clean_catalog(raw, keep=("draw",)).where(F.col("draw") < fraction)
+    return rows.select("show_id", "type", "title", "country", "release_year", "rating", "duration", "genre", "effective_date")
 
 
 # ---------------------------------------------------------------- export

@@ -14,25 +14,18 @@ field.  Each line is a function from "inside/outside quotes at its start" to
 the same at its end (found JVM-side with two regular expressions), and such
 functions compose; so the state at every line is a prefix composition,
 computed within chunks of a file and carried across chunks through a small
-per-chunk summary.  No file is ever read by one task.  Only splitting an
-assembled record into fields runs in Python, with the ``csv`` module.
+per-chunk summary.  No file is ever read by one task, and everything is built-in
+Spark expressions.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelhouse.sources.tables import LISTING_COLUMNS
-
-from reelhouse.shipping import ship_with_tasks
-
-ship_with_tasks(__name__)
+from reelhouse.storage import written
 
 LISTING_HEADER = ",".join(LISTING_COLUMNS)
 
@@ -50,6 +43,28 @@ def read_csv_listing(spark: SparkSession, path: str, **options: str) -> DataFram
     return spark.read.options(header="true", inferSchema="false", **options).csv(path)
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_name, line_no, line)`` of the files at ``path``, one file or a folder; many tasks read a large file.
+
+    Only line feeds end lines.  A task knows how far into its part of a file a line is; what the
+    parts before hold is added from a summary with one row per part, which grows with the number
+    of parts, not of lines.
+    """
+    raw = spark.read.option("lineSep", "\n").text(path)
+    parts = raw.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    )
+    parts = written(parts, "csv-lines")
+    sizes = parts.groupBy("file_name", "part").agg(F.min("row").alias("first"), F.count("*").alias("lines"))
+    before = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("before", F.coalesce(F.sum("lines").over(before), F.lit(0)))
+    line_no = F.col("before") + F.col("row") - F.col("first") + 1
+    return parts.join(sizes, ["file_name", "part"]).select("file_name", line_no.alias("line_no"), "line")
+
+
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Lines without the trailing carriage return, and line 1 without a byte-order mark."""
     text = F.regexp_replace("line", r"\r\z", "")
@@ -96,20 +111,20 @@ def transition_code(line: Column | str) -> Column:
     return out + 2 * inside
 
 
-def _split_record(text: str) -> list[str | None] | None:
-    csv.field_size_limit(2**31 - 1)  # Python's own limit would turn long fields into errors
-    try:
-        rows = list(csv.reader(io.StringIO(text, newline=""), strict=True, quoting=csv.QUOTE_NOTNULL))
-    except csv.Error:
-        return None
-    if len(rows) != 1:
-        return None
-    return rows[0]
+# A whole field: quoted to its closing quote, or without a quote at its start.
+_WHOLE_FIELD = rf'(?:{_QUOTED}|[^",][^,]*+|)'
+_WELL_QUOTED = rf"^(?:,{_WHOLE_FIELD})++\z"
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _split_record_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(_split_record)
+def split_fields(record: Column) -> Column:
+    """The fields of a record: NULL for an empty one without quotes, and NULL for all if text follows a closing quote."""
+    led = F.concat(F.lit(","), record)  # every field then follows a comma
+    fields = F.regexp_extract_all(led, F.lit(rf",({_WHOLE_FIELD})(?=,|\z)"), F.lit(1))
+    quoted = F.transform(
+        fields,
+        lambda f: F.when(f.startswith('"'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).when(f != "", f),
+    )
+    return F.when(led.rlike(_WELL_QUOTED), quoted)
 
 
 def _after(const: Column, flips: Column, start: Column) -> Column:
@@ -244,7 +259,7 @@ def parse_lines_strict(
     n_fields, reason, text)``, and the per-line states used for auditing.
     """
     records, states = split_records(lines, chunk_lines)
-    parsed = records.withColumn("fields", _split_record_udf("text"))
+    parsed = records.withColumn("fields", split_fields(F.col("text")))
     n_fields = F.when(F.col("fields").isNotNull(), F.size("fields"))
     ok = F.col("fields").isNotNull() & (F.size("fields") == len(columns))
     parsed = parsed.withColumn("_ok", F.coalesce(ok, F.lit(False)))

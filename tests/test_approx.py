@@ -41,7 +41,7 @@ def test_approx_top_cast_error_and_coverage(spark, root):
     counts = {r.p: r.n for r in people.groupBy("p").agg(F.count("*").alias("n")).collect()}
     n = sum(counts.values())
     got = {r.person: r.est_count for r in catalog.approx_top_cast(spark, root).collect()}
-    assert len(got) <= 50
+    assert len(got) <= 100
     for person, est in got.items():
         assert abs(est - counts[person]) <= 0.001 * n
     for person, c in counts.items():
@@ -56,8 +56,13 @@ def test_sample_size_and_repeatability(spark, root):
     kept = {r.type: r.n for r in first.groupBy("type").agg(F.count("*").alias("n")).collect()}
     for t, n in sizes.items():
         assert abs(kept.get(t, 0) - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1e-9, t
-    again = catalog.stratified_title_sample(spark, root)
-    assert sorted(map(_sortable, first.collect())) == sorted(map(_sortable, again.collect()))
+    rows = sorted(map(_sortable, first.collect()))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")  # the same rows, however files are split
+    try:
+        again = sorted(map(_sortable, catalog.stratified_title_sample(spark, root).collect()))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert rows == again
 
 
 def _sortable(row):
