@@ -46,7 +46,7 @@ from reelhouse.storage import scratch_path
 
 ship_with_tasks(__name__)
 
-SHARD_BYTES = 24 << 20  # text per shard
+SHARD_BYTES = 16 << 20  # text per shard
 SLOT_BITS = 20  # pairs are counted in 2^20 hashed slots
 SYMBOLS = 1 << 16  # ids and rules together: symbols take two bytes
 RULES_PER_ROUND = 2000
@@ -171,13 +171,13 @@ class Grammar:
             weight = None if weights is None else np.repeat(weights, lengths)[:-1][inside]
             counts = np.bincount(slots[inside], weights=weight, minlength=1 << SLOT_BITS).astype(np.int64)
             best = np.argpartition(-counts, room)[:room]
-            worth = np.zeros(1 << SLOT_BITS, np.int64)
+            worth = np.zeros(1 << SLOT_BITS, np.int32)
             worth[best] = np.where(counts[best] >= FEWEST, counts[best], 0)
             pair_of = np.zeros(1 << SLOT_BITS, np.uint64)
             pair_of[slots[inside]] = pairs[inside]  # of pairs that share a slot, one is replaced
             frequent = np.flatnonzero(inside & (worth[slots] > 0))
             frequent = frequent[pair_of[slots[frequent]] == pairs[frequent]]
-            value = np.zeros(len(symbols) + 1, np.int64)
+            value = np.zeros(len(symbols) + 1, np.int32)
             value[frequent + 1] = worth[slots[frequent]]
             here = value[frequent + 1]
             at = frequent[(here > value[frequent]) & (here >= value[np.minimum(frequent + 2, len(symbols))])]
