@@ -261,3 +261,31 @@ def catalog_size_history(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     daily = calendar.join(moves, "day", "left").fillna(0, ["n_added", "n_removed"])
     total = F.lit(listed.count()) + F.sum(F.col("n_added") - F.col("n_removed")).over(Window.orderBy("day"))  # one row per day
     return daily.select("day", total.alias("n_titles"), "n_added", "n_removed")
+
+
+def field_changes(catalog: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per change and listing column that it altered, with the value before and after.
+
+    A delete clears every column.  Before a title's first change a column has the value on which all its
+    raw rows agree, NULL if they differ.  The state before a change is looked up within the (title, hour),
+    for an hour's first change in the title's earlier active hour.
+    """
+    state = F.struct(*[F.when(F.col("change_type") == "upsert", F.col(c)).alias(c) for c in CHANGE_LISTING_COLUMNS])
+    rows = _with_day(dedup_changes(changes)).select("change_id", "show_id", "updated_at", "change_type", "_day", state.alias("after"))
+    within_day = Window.partitionBy("show_id", "_day").orderBy("updated_at", "change_id")
+    rows = rows.withColumn("before", F.lag("after").over(within_day))
+    days = rows.groupBy("show_id", "_day").agg(F.max_by("after", F.struct("updated_at", "change_id")).alias("last"))
+    days = days.withColumn("carried", F.lag("last").over(Window.partitionBy("show_id").orderBy("_day"))).drop("last")
+    agreed = [
+        F.when((F.min(c) == F.max(c)) & (F.count(c) == F.count("*")), F.min(c)).alias(c) for c in CHANGE_LISTING_COLUMNS
+    ]
+    touched = catalog.join(rows.select("show_id").distinct(), "show_id", "left_semi")
+    listed = touched.groupBy("show_id").agg(*agreed).select("show_id", F.struct(*CHANGE_LISTING_COLUMNS).alias("listed"))
+    rows = rows.join(days, ["show_id", "_day"]).join(listed, "show_id", "left")
+    rows = rows.withColumn("before", F.coalesce("before", "carried", "listed"))
+    fields = [
+        F.struct(F.lit(c).alias("column_name"), F.col(f"before.{c}").alias("old_value"), F.col(f"after.{c}").alias("new_value"))
+        for c in CHANGE_LISTING_COLUMNS
+    ]
+    altered = F.filter(F.array(*fields), lambda x: ~x.old_value.eqNullSafe(x.new_value))
+    return rows.select("change_id", "show_id", "updated_at", "change_type", F.inline(altered))

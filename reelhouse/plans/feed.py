@@ -147,6 +147,26 @@ FROM winners w
 """
 
 
+def listing_field_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each edit altered, field by field with old and new value, for audits and for undoing bad edits."""
+    return changes.field_changes(read_listings(spark, root), read_changes(spark, root))
+
+
+def _altered_sql(c: str) -> str:
+    return f"""SELECT change_id, show_id, updated_at, change_type, '{c}' AS column_name, old_value, new_value FROM (
+  SELECT change_id, d.show_id, updated_at, change_type, CASE WHEN change_type = 'upsert' THEN d."{c}" END AS new_value,
+    CASE WHEN row_number() OVER w = 1 THEN r.v
+      ELSE lag(CASE WHEN change_type = 'upsert' THEN d."{c}" END) OVER w END AS old_value
+  FROM dedup d LEFT JOIN (
+    SELECT show_id, CASE WHEN min("{c}") = max("{c}") AND count("{c}") = count(*) THEN min("{c}") END AS v
+    FROM catalog_raw GROUP BY show_id) r ON r.show_id = d.show_id
+  WINDOW w AS (PARTITION BY d.show_id ORDER BY updated_at, change_id))
+WHERE old_value IS DISTINCT FROM new_value"""
+
+
+LISTING_FIELD_CHANGES_SQL = _with_dedup("\nUNION ALL\n".join(_altered_sql(c) for c in LISTING_COLUMNS[1:]))
+
+
 def current_catalog_table(spark: SparkSession, root: str) -> DataFrame:
     """The current catalog as last written by :func:`catalog_update_merge`."""
     return spark.read.parquet(storage.table_path(spark, root, "catalog_current"))

@@ -83,6 +83,11 @@ class Publication:
         self.entries.append(part.select(F.lit(name).alias("table"), "part", F.lit(self.run).alias("run")))
         return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
+    def folder(self, name: str) -> str:
+        """The folder for this run's files of ``name``, for results that are not Parquet tables; the caller writes them."""
+        self.entries.append(self.spark.range(1).select(F.lit(name).alias("table"), F.lit("").alias("part"), F.lit(self.run).alias("run")))
+        return f"{self.root}/tables/{name}/run={self.run}"
+
     def finish(self) -> None:
         """Switch readers to all tables of this run at once."""
         entries = reduce(DataFrame.unionByName, self.entries)

@@ -15,6 +15,6 @@ def test_matches_expected_sql(spark, root, name):
     assert_same(getattr(feed, name)(spark, root), root, getattr(feed, name.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize("name", ["catalog_update_merge", "title_edit_bursts", "catalog_scd2_history"])
+@pytest.mark.parametrize("name", ["catalog_update_merge", "title_edit_bursts", "catalog_scd2_history", "listing_field_changes"])
 def test_matches_expected_sql_on_odd_rows(spark, odd_root, name):
     assert_same(getattr(feed, name)(spark, odd_root), odd_root, getattr(feed, name.upper() + "_SQL"))
