@@ -9,7 +9,8 @@ split first links its members with its most typical ones, so that groups of
 copies hang together however finely they are divided.
 
 Candidates are confirmed on the whole shingle sets.  The first pass looks for the links that
-join each region; the second one for those between sets that are still apart.
+join each region; the second one for those between sets that are still apart.  Sets of
+regions that were too large to compare all members also go through an exact join, which finds what typical ones miss.
 Exact copies share one set and are compared once.
 """
 
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.components import components
+from reelhouse.llm.set_join import near_duplicate_classes
 from reelhouse.llm.words import STEP, list_array, mix, shingle_sets, slices
 from reelhouse.shipping import ship_with_tasks
 from reelhouse.sources.tables import read_table
@@ -197,10 +199,10 @@ def _with_hubs(crowd: DataFrame, least: float) -> DataFrame:
     return met.mapInArrow(_alike_enough(least), PAIRS).distinct()
 
 
-def _grow(sets: DataFrame, least: float) -> tuple[DataFrame, DataFrame | None]:
-    """Small regions ``(region, set_id, signature)`` of all trees, and the candidate pairs of the large ones."""
+def _grow(sets: DataFrame, least: float) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+    """Small regions ``(region, set_id, signature)`` of all trees, the candidate pairs of the large ones, and the ``set_id`` of all their members."""
     rows = sets.select("set_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    small, pairs = None, None
+    small, pairs, crowd = None, None, None
     for depth in DEPTHS:
         level = _in_regions(rows, depth).join(sets, "set_id")
         level = written(level.withColumn("crowded", F.col("members") > REGION), "forest-level")
@@ -209,9 +211,11 @@ def _grow(sets: DataFrame, least: float) -> tuple[DataFrame, DataFrame | None]:
         rows = level.where("crowded")
         if rows.isEmpty():
             break
+        # Regions are only ever divided, so the first crowded ones have the members of all.
+        crowd = rows.select("set_id").distinct() if crowd is None else crowd
         found = written(_with_hubs(rows, least), "forest-hubs")
         pairs = found if pairs is None else pairs.unionByName(found)
-    return small, pairs
+    return small, pairs, crowd
 
 
 # ---------------------------------------------------------------- links
@@ -240,6 +244,25 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, copies: DataFrame, width:
     return pairs.join(left, "a").join(right, "b").where(100 * common >= percent * (both - common)).select("a", "b")
 
 
+def _named_by_set(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                ids = set_ids(*shingle_sets(part.column("text"), width))
+                yield pa.record_batch([pa.array(ids), part.column("text")], names=["doc_id", "text"])
+
+    return run
+
+
+def _exact_links(crowd: DataFrame, documents: DataFrame, copies: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that join all sets of ``crowd`` as their similarities do, whatever region they are in."""
+    needed = copies.join(crowd, "set_id", "left_semi").select("doc_id")
+    texts = documents.join(needed, "doc_id", "left_semi").select("text").mapInArrow(_named_by_set(width), "doc_id long, text string")
+    texts = texts.join(crowd.withColumnRenamed("set_id", "doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    classes = near_duplicate_classes(written(texts, "crowded-texts"), percent, width)
+    return classes.where("doc_id != component_id").select(F.col("doc_id").alias("a"), F.col("component_id").alias("b"))
+
+
 def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every document.
 
@@ -260,7 +283,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) ->
     sets = signed.where(F.col("signature").isNotNull()).select("set_id", "signature").dropDuplicates(["set_id"])
     copies = texts.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
 
-    regions, hub_pairs = _grow(sets, least)
+    regions, hub_pairs, crowd = _grow(sets, least)
     members = regions.groupBy("region").agg(F.collect_list(F.struct("set_id", "signature")).alias("sets"))
     pairs = members.mapInArrow(_nearest(least), PAIRS)
     links = _confirmed(pairs if hub_pairs is None else pairs.unionByName(hub_pairs), documents, copies, width, percent)
@@ -272,6 +295,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) ->
     )
     rest = _confirmed(divided.where("divided").mapInArrow(_apart(least), PAIRS), documents, copies, width, percent)
     stars = joined.where("id != component").select(F.col("id").alias("a"), F.col("component").alias("b"))
+    rest = rest if crowd is None else rest.unionByName(_exact_links(crowd, documents, copies, width, percent))
     final = components(stars.unionByName(rest))
 
     rooted = copies.join(final, copies["set_id"] == final["id"], "left").withColumn("component", F.coalesce("component", "set_id"))

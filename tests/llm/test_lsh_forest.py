@@ -57,6 +57,16 @@ def test_classes_equal_brute_force(spark, monkeypatch, region):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == expected(rows)
 
 
+def test_large_regions_lose_no_link(spark, monkeypatch):
+    """Texts that are similar to their neighbours only, in regions of which typical sets reach a few."""
+    monkeypatch.setattr(lsh_forest, "REGION", 1)
+    monkeypatch.setattr(lsh_forest, "DEPTHS", (3, lsh_forest.VALUES))
+    rows = [(i, " ".join(f"w{j}" for j in range(4 * i, 4 * i + 104)), None) for i in range(60)]
+    found = lsh_forest.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == expected(rows)
+    assert {r.component_id for r in found} == {0}
+
+
 def test_odd_tables(spark):
     assert lsh_forest.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(1, "a b c", None)] * 3 + [(2, None, None), (None, "a b c", None)]
