@@ -61,6 +61,16 @@ def test_search_index_matches_python(spark, odd_root):
     assert {r.show_id for r in top} <= {i for i, words in counts.items() if word in words} and len(top) == min(10, df[word])
 
 
+def test_search_index_deals_postings_once(spark):
+    # Made-up titles: two values of one title with the same words both count, and repeated rows change nothing.
+    rows = [("s1", "Big Storm", None), ("s1", "big storm", None), ("s1", "Big Storm", None), ("s2", "storm", "Ann"), ("s3", "?", None), (None, "storm", None)]
+    rows = spark.createDataFrame(rows, "show_id string, title string, director string")
+    index = search.search_index(rows.select("*", *[F.lit(None).cast("string").alias(c) for c in search.SEARCHED[2:]]))
+    assert [(r.term, r.show_id, r.tf) for r in index.collect()] == [("ann", "s2", 1), ("big", "s1", 2), ("storm", "s1", 2), ("storm", "s2", 1)]
+    plan = index._jdf.queryExecution().sparkPlan().toString() + index._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan and "hashpartitioning" not in plan
+
+
 def test_one_word_is_read_without_the_rest(spark):
     rows = spark.range(40000).select(F.concat(F.lit("w"), F.lpad(F.col("id").cast("string"), 6, "0")).alias("term"), F.lit("s1").alias("show_id"), F.lit(1.0).alias("weight"))
     table = storage.publish(spark, "made-up-index", "search_index", search.by_term(rows.repartition(7)).hint("rebalance"))
