@@ -51,6 +51,7 @@ SLOT_BITS = 20  # pairs are counted in 2^20 hashed slots
 SYMBOLS = 1 << 16  # ids and rules together: symbols take two bytes
 RULES_PER_ROUND = 2000
 FEWEST = 8  # occurrences that make a rule worth its space
+AT_ONCE = 1 << 20  # words or pairs that are looked at together, which bounds the room for intermediate results
 
 
 def runs(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -166,17 +167,25 @@ class Grammar:
             ends = np.cumsum(lengths)
             inside = np.ones(len(symbols) - 1, bool)
             inside[ends[(ends > 0) & (ends < len(symbols))] - 1] = False
-            pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-            slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
-            weight = None if weights is None else np.repeat(weights, lengths)[:-1][inside]
-            counts = np.bincount(slots[inside], weights=weight, minlength=1 << SLOT_BITS).astype(np.int64)
+            slots, counts = np.empty(len(symbols) - 1, np.int32), np.zeros(1 << SLOT_BITS, np.int64)
+            weight = None if weights is None else np.repeat(weights, lengths)
+            pair_of = np.zeros(1 << SLOT_BITS, np.uint64)
+            parts = [slice(at, min(at + AT_ONCE, len(slots))) for at in range(0, len(slots), AT_ONCE)]
+            for part in parts:
+                pairs = (symbols[part].astype(np.uint64) << np.uint64(32)) | symbols[part.start + 1 : part.stop + 1]
+                within = inside[part]
+                slots[part] = (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
+                own = slots[part][within]
+                counts += np.bincount(own, weights=None if weight is None else weight[part][within], minlength=1 << SLOT_BITS).astype(np.int64)
+                pair_of[own] = pairs[within]  # of pairs that share a slot, one is replaced
             best = np.argpartition(-counts, room)[:room]
             worth = np.zeros(1 << SLOT_BITS, np.int32)
             worth[best] = np.where(counts[best] >= FEWEST, counts[best], 0)
-            pair_of = np.zeros(1 << SLOT_BITS, np.uint64)
-            pair_of[slots[inside]] = pairs[inside]  # of pairs that share a slot, one is replaced
-            frequent = np.flatnonzero(inside & (worth[slots] > 0))
-            frequent = frequent[pair_of[slots[frequent]] == pairs[frequent]]
+            frequent = []
+            for part in parts:
+                at = part.start + np.flatnonzero(inside[part] & (worth[slots[part]] > 0))
+                frequent.append(at[pair_of[slots[at]] == ((symbols[at].astype(np.uint64) << np.uint64(32)) | symbols[at + 1])])
+            frequent = np.concatenate(frequent)
             value = np.zeros(len(symbols) + 1, np.int32)
             value[frequent + 1] = worth[slots[frequent]]
             here = value[frequent + 1]
@@ -219,21 +228,28 @@ SHARD = (
 )
 
 
-def encode_shard(encoder: WordEncoder, doc_ids: pa.Array, texts: pa.Array, end_id: int) -> dict:
-    """One shard of the file format from the texts of its documents."""
+def _word_symbols(encoder: WordEncoder, grammar: Grammar, texts: pa.Array, end_id: int, rules: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Symbols of all texts after replacing pairs within words, the number of symbols of each text, and the number of ids."""
     words, offsets = split_words(texts)
     coded = words.dictionary_encode()
     ids, lengths = encoder.encode(coded.dictionary)
     codes = np.insert(coded.indices.to_numpy(), offsets[1:], len(lengths))  # a word of its own ends each document
+    del words, coded
     ids, lengths = np.append(ids, np.uint32(end_id)), np.append(lengths, 1)
     occurrences = np.bincount(codes, minlength=len(lengths))
     n_tokens = int((occurrences * lengths).sum())
+    ids, lengths = grammar.replace_pairs(ids, lengths, occurrences, rules)
+    per_text = np.diff(offsets_of(lengths[codes])[offsets + np.arange(len(offsets))])
+    starts, parts = offsets_of(lengths)[:-1], [codes[at : at + AT_ONCE] for at in range(0, len(codes), AT_ONCE)]
+    return np.concatenate([runs(ids, starts[part], lengths[part]) for part in parts]), per_text, n_tokens
+
+
+def encode_shard(encoder: WordEncoder, doc_ids: pa.Array, texts: pa.Array, end_id: int) -> dict:
+    """One shard of the file format from the texts of its documents."""
     grammar = Grammar(encoder.whole.get_vocab_size())
     room = max(SYMBOLS - grammar.first, RULES_PER_ROUND)
-    ids, lengths = grammar.replace_pairs(ids, lengths, occurrences, room // 2)  # half of the rules are for pairs within words
-    per_word = lengths[codes]
-    symbols = runs(ids, offsets_of(lengths)[:-1][codes], per_word)
-    per_text = np.diff(offsets_of(per_word)[offsets + np.arange(len(offsets))])
+    symbols, per_text, n_tokens = _word_symbols(encoder, grammar, texts, end_id, room // 2)  # half of the rules are for pairs within words
+    pa.default_memory_pool().release_unused()
     symbols, per_text = grammar.replace_pairs(symbols, per_text, None, room)
     width = 2 if grammar.first + len(grammar.left) <= 1 << 16 else 4
     return {

@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -146,6 +147,20 @@ def test_search_counts_repeated_vectors_once(spark):
     assert [tuple(r) for r in found] == [(0, 1, 1, 18), (0, 2, 7, 7), (0, 3, 6, 6), (0, 4, 5, 5), (0, 5, 4, 4)]
 
 
+def test_replacing_pairs_takes_little_room(monkeypatch):
+    symbols = np.random.default_rng(3).zipf(1.3, 3_000_000).clip(max=40_000).astype(np.uint32)
+    lengths = np.full(3000, 1000)
+    monkeypatch.setattr(token_files, "AT_ONCE", 1 << 16, raising=False)
+    tracemalloc.start()
+    replaced, left = token_files.Grammar(40_001).replace_pairs(symbols, lengths, None, 2000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 48 * len(symbols)
+    monkeypatch.setattr(token_files, "AT_ONCE", 70_001)
+    again = token_files.Grammar(40_001).replace_pairs(symbols, lengths, None, 2000)
+    assert np.array_equal(replaced, again[0]) and np.array_equal(left, again[1])
+
+
 def test_token_files_round_trip(spark, documents, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     odd = spark.createDataFrame([(900, "It's É x <|endoftext|> 42nd!!"), (901, None)], "doc_id long, text string")
