@@ -38,6 +38,7 @@ DEPTHS = (3, 5, 8, 12, 20, 36, 68, VALUES)  # prefix lengths that are tried one
 REGION = 200  # sets that are compared with each other
 SAMPLED = 60  # sets of a larger region among which typical ones are looked for
 HUBS = 3  # typical sets a larger region's members are compared with
+FILTER_WORDS = 1 << 19  # 64-bit words of the filter that picks texts before they are shuffled
 SLACK = 0.1  # a candidate's estimated similarity may fall this short of the threshold, three standard deviations
 
 SIGNED = "doc_id long, n_shingles long, set_id long, signature binary"
@@ -231,12 +232,25 @@ def _whole_sets(width: int):
     return run
 
 
+def _texts_of(needed: DataFrame, documents: DataFrame) -> DataFrame:
+    """``text`` of the documents whose ``doc_id`` is in ``needed``.
+
+    A filter of fixed size with one bit per hashed id drops most other documents first, so that their texts are not shuffled.
+    """
+    needed = written(needed.select("doc_id"), "needed-texts")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(64 * FILTER_WORDS))
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    bits = needed.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    likely = documents.join(F.broadcast(bits), (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
+    return likely.join(needed, "doc_id", "left_semi").select("text")
+
+
 def _confirmed(pairs: DataFrame, documents: DataFrame, copies: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough; only one text of each set in a pair is read again."""
     pairs = written(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "forest-pairs")
     members = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     needed = copies.join(members, "set_id", "left_semi").select("doc_id")
-    sets = documents.join(needed, "doc_id", "left_semi").select("text").mapInArrow(_whole_sets(width), "set_id long, shingles array<long>")
+    sets = _texts_of(needed, documents).mapInArrow(_whole_sets(width), "set_id long, shingles array<long>")
     sets = written(sets.dropDuplicates(["set_id"]), "forest-sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("own"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("other"))
@@ -257,7 +271,7 @@ def _named_by_set(width: int):
 def _exact_links(crowd: DataFrame, documents: DataFrame, copies: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` that join all sets of ``crowd`` as their similarities do, whatever region they are in."""
     needed = copies.join(crowd, "set_id", "left_semi").select("doc_id")
-    texts = documents.join(needed, "doc_id", "left_semi").select("text").mapInArrow(_named_by_set(width), "doc_id long, text string")
+    texts = _texts_of(needed, documents).mapInArrow(_named_by_set(width), "doc_id long, text string")
     texts = texts.join(crowd.withColumnRenamed("set_id", "doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     classes = near_duplicate_classes(written(texts, "crowded-texts"), percent, width)
     return classes.where("doc_id != component_id").select(F.col("doc_id").alias("a"), F.col("component_id").alias("b"))

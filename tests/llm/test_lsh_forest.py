@@ -82,3 +82,14 @@ def test_components_of_chains_and_stars(spark):
     found = {r.id: r.component for r in components.components(spark.createDataFrame(links, "a long, b long").repartition(6)).collect()}
     assert found == classes([pair for pair in links if pair[0] != pair[1]], {i for pair in links for i in pair if pair[0] != pair[1]})
     assert components.components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+@pytest.mark.parametrize("words", [1, 1 << 19])
+def test_texts_are_picked_before_they_are_shuffled(spark, words, monkeypatch):
+    monkeypatch.setattr(lsh_forest, "FILTER_WORDS", words)
+    documents = spark.range(-2000, 2000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    documents = documents.unionByName(documents.where("doc_id = 7"))
+    texts = lsh_forest._texts_of(spark.range(-100, 100).selectExpr("id * 10 AS doc_id"), documents)
+    assert sorted(r.text for r in texts.collect()) == sorted([f"text {i}" for i in range(-1000, 1000, 10)])
+    plan = texts._jdf.queryExecution().optimizedPlan().toString()
+    assert "bits" in plan and plan.count("LeftSemi") == 2
