@@ -92,4 +92,4 @@ def test_texts_are_picked_before_they_are_shuffled(spark, words, monkeypatch):
     texts = lsh_forest._texts_of(spark.range(-100, 100).selectExpr("id * 10 AS doc_id"), documents)
     assert sorted(r.text for r in texts.collect()) == sorted([f"text {i}" for i in range(-1000, 1000, 10)])
     plan = texts._jdf.queryExecution().optimizedPlan().toString()
-    assert "bits" in plan and plan.count("LeftSemi") == 2
+    assert "bits" in plan and plan.count("LeftSemi") == 4  # two for each side of the union
