@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from reelhouse.llm.words import split_words
+from reelhouse.llm.words import slices, split_words
 from reelhouse.shipping import ship_with_tasks
 from reelhouse.sources.tables import read_table
 from reelhouse.storage import scratch_path
@@ -47,6 +47,8 @@ from reelhouse.storage import scratch_path
 ship_with_tasks(__name__)
 
 SHARD_BYTES = 16 << 20  # text per shard
+SHARDS_PER_TASK = 4  # a task encodes a word once for all its shards
+KNOWN_WORDS = 1 << 20  # encoded words that a task keeps at least before it starts anew
 SLOT_BITS = 20  # pairs are counted in 2^20 hashed slots
 SYMBOLS = 1 << 16  # ids and rules together: symbols take two bytes
 RULES_PER_ROUND = 2000
@@ -74,7 +76,7 @@ class WordEncoder:
     """Encodes distinct words with a tokenizer that drops white space.
 
     Such a tokenizer treats each word on its own, so a word that occurs a
-    thousand times is encoded once.  Words of letters with punctuation behind
+    thousand times is encoded once, also over several calls.  Words of letters with punctuation behind
     them are encoded in these two parts, as the tokenizer splits them as well;
     all others go through the whole tokenizer one by one.
     """
@@ -92,6 +94,7 @@ class WordEncoder:
             raise ValueError(f"{path} does not mark the ends of words")
         self.ends_word = np.zeros(self.whole.get_vocab_size(), bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._forget()
         parts = [self._each(self.whole, [text])[0].tolist() for text in (" Ab  cd,\n", "ab", "cd", ",")]
         if parts[0] != parts[1] + parts[2] + parts[3]:
             raise ValueError(f"{path} does not split texts at white space and punctuation")
@@ -111,6 +114,23 @@ class WordEncoder:
         ids = self._each(self.letters, pc.binary_join(pa.ListArray.from_arrays(bounds, words), " ").to_pylist())[0]
         return ids, np.diff(np.flatnonzero(self.ends_word[ids]), prepend=-1)
 
+    def _forget(self) -> None:
+        self.known, self.known_ids, self.known_lengths = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def _distinct_letter_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`_letter_words` for distinct words, of which only new ones are encoded."""
+        if len(self.known) > KNOWN_WORDS:
+            self._forget()
+        at = pc.index_in(words, value_set=self.known)
+        new = words.filter(at.is_null())
+        ids, lengths = self._letter_words(new)
+        places = pc.fill_null(at, 0).to_numpy().astype(np.int64)
+        places[at.is_null().to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(len(new))
+        self.known = pa.concat_arrays([self.known, new])
+        self.known_ids, self.known_lengths = np.append(self.known_ids, ids), np.append(self.known_lengths, lengths)
+        lengths = self.known_lengths[places]
+        return runs(self.known_ids, offsets_of(self.known_lengths)[places], lengths), lengths
+
     def _plain(self, words: pa.Array) -> pa.Array:
         """The words in the tokenizer's normal form where they have letters and ASCII punctuation only; others stay as they are."""
         lower = pc.ascii_lower(words)
@@ -126,7 +146,7 @@ class WordEncoder:
         split = parts.filter(regular)
         letters, marks = (pc.struct_field(split, name).dictionary_encode() for name in ("word", "rest"))
         groups = [
-            self._letter_words(letters.dictionary),
+            self._distinct_letter_words(letters.dictionary),
             self._each(self.whole, marks.dictionary.to_pylist()),
             self._each(self.whole, words.filter(pc.invert(regular)).to_pylist()),
         ]
@@ -167,23 +187,25 @@ class Grammar:
             ends = np.cumsum(lengths)
             inside = np.ones(len(symbols) - 1, bool)
             inside[ends[(ends > 0) & (ends < len(symbols))] - 1] = False
-            slots, counts = np.empty(len(symbols) - 1, np.int32), np.zeros(1 << SLOT_BITS, np.int64)
-            weight = None if weights is None else np.repeat(weights, lengths)
-            pair_of = np.zeros(1 << SLOT_BITS, np.uint64)
+            # Neighbours in different sequences share one more slot, which never counts.
+            slots, counts = np.empty(len(symbols) - 1, np.int32), np.zeros((1 << SLOT_BITS) + 1, np.int64)
+            weight = None if weights is None else np.repeat(weights, lengths)[:-1]
+            pair_of = np.zeros(len(counts), np.uint64)
             parts = [slice(at, min(at + AT_ONCE, len(slots))) for at in range(0, len(slots), AT_ONCE)]
             for part in parts:
                 pairs = (symbols[part].astype(np.uint64) << np.uint64(32)) | symbols[part.start + 1 : part.stop + 1]
-                within = inside[part]
-                slots[part] = (pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)
-                own = slots[part][within]
-                counts += np.bincount(own, weights=None if weight is None else weight[part][within], minlength=1 << SLOT_BITS).astype(np.int64)
-                pair_of[own] = pairs[within]  # of pairs that share a slot, one is replaced
+                own = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+                own = np.where(inside[part], own, 1 << SLOT_BITS)
+                slots[part] = own
+                counts += np.bincount(own, weights=None if weight is None else weight[part], minlength=len(counts)).astype(np.int64, copy=False)
+                pair_of[own] = pairs  # of pairs that share a slot, one is replaced
+            counts[-1] = 0
             best = np.argpartition(-counts, room)[:room]
-            worth = np.zeros(1 << SLOT_BITS, np.int32)
+            worth = np.zeros(len(counts), np.int32)
             worth[best] = np.where(counts[best] >= FEWEST, counts[best], 0)
             frequent = []
             for part in parts:
-                at = part.start + np.flatnonzero(inside[part] & (worth[slots[part]] > 0))
+                at = part.start + np.flatnonzero(worth[slots[part]])
                 frequent.append(at[pair_of[slots[at]] == ((symbols[at].astype(np.uint64) << np.uint64(32)) | symbols[at + 1])])
             frequent = np.concatenate(frequent)
             value = np.zeros(len(symbols) + 1, np.int32)
@@ -293,10 +315,10 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
             types = {"part": pa.int32(), "shard": pa.int32(), "width": pa.int32(), "doc_ids": pa.list_(pa.int64()), "starts": pa.list_(pa.int64())}
             return pa.record_batch([pa.array([value], types.get(name)) for name, value in row.items()], names=list(row))
 
-        for batch in batches:
-            held.append(batch)
-            size += batch.column("text").nbytes
-            if size >= 2 * shard_bytes:
+        for piece in (piece for batch in batches for piece in slices(batch, "text", shard_bytes // 4)):
+            held.append(piece)
+            size += piece.column("text").nbytes
+            if size >= shard_bytes:
                 yield finished()
                 shard, held, size = shard + 1, [], 0
         if held:
@@ -304,7 +326,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
 
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = ceil(size / shard_bytes) or 1
+    parts = ceil(size / (SHARDS_PER_TASK * shard_bytes)) or 1
     ordered = documents.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(encode, SHARD).write.parquet(path)
 

@@ -6,6 +6,7 @@ import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -161,6 +162,17 @@ def test_replacing_pairs_takes_little_room(monkeypatch):
     assert np.array_equal(replaced, again[0]) and np.array_equal(left, again[1])
 
 
+def test_words_are_encoded_once_for_all_shards(monkeypatch):
+    encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded, encode = [], encoder._letter_words
+    monkeypatch.setattr(encoder, "_letter_words", lambda words: encoded.extend(words.to_pylist()) or encode(words))
+    for words in (["one", "two,", "three"], ["four", "three", "one!", "42nd"], ["two"]):
+        ids, lengths = encoder.encode(pa.array(words))
+        expected = [encoder.whole.encode(word, add_special_tokens=False).ids for word in words]
+        assert [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])] == expected
+    assert sorted(encoded) == ["four", "one", "three", "two"]
+
+
 def test_token_files_round_trip(spark, documents, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     odd = spark.createDataFrame([(900, "It's É x <|endoftext|> 42nd!!"), (901, None)], "doc_id long, text string")
