@@ -14,6 +14,7 @@ from reelhouse.storage import written
 ship_with_tasks(__name__)
 
 EDGES = "a long, b long"
+AT_ONCE = 1 << 20  # ids whose links a task contracts together
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -28,13 +29,19 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parent[i], i = top, parent[i]
         return top
 
+    def contracted() -> pa.RecordBatch:
+        members = [i for i in parent if root(i) != i]
+        return pa.record_batch([pa.array(members, pa.int64()), pa.array([root(i) for i in members], pa.int64())], names=["a", "b"])
+
     for batch in batches:
+        if len(parent) > AT_ONCE:
+            yield contracted()
+            parent.clear()
         for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             low, high = sorted((root(a), root(b)))
             parent[low] = parent.get(low, low)
             parent[high] = low
-    members = [i for i in parent if root(i) != i]
-    yield pa.record_batch([pa.array(members, pa.int64()), pa.array([root(i) for i in members], pa.int64())], names=["a", "b"])
+    yield contracted()
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -60,11 +67,13 @@ def _link_smaller(links: DataFrame) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """``(id, component)`` of every id in the links ``(a, b)``: the smallest id it reaches.
 
-    Each task first contracts the links it has; then ids are linked to ever smaller
+    Each task first contracts the links it has, and what is left is small enough to be
+    contracted again in fewer tasks; then ids are linked to ever smaller
     neighbours, in rounds whose number grows with the logarithm of the longest chain.
     No id's links have to fit in one task.  Repeated links count once.
     """
-    links = written(links.select("a", "b").mapInArrow(_contract, EDGES).distinct(), "links")
+    links = written(links.select("a", "b").mapInArrow(_contract, EDGES), "task-links")
+    links = written(links.mapInArrow(_contract, EDGES).distinct(), "links")
     while True:
         roots = links.select("b").distinct()
         chained = links.join(roots.withColumnRenamed("b", "a").hint("merge"), "a", "left_semi")

@@ -6,17 +6,18 @@ prefix there are neighbours.  How long it has to be adapts to the region: a few
 values where the tree is thin, more wherever many sets share them, until a region is
 small enough to compare its members by their whole signatures.  A region that has to be
 split first links its members with its most typical ones, so that groups of
-copies hang together however finely they are divided.
+copies hang together however finely they are divided.  Sets of such regions also meet
+in the lists of the exact set join, which finds what typical ones miss.
 
 Candidates are confirmed on the whole shingle sets.  The first pass looks for the links that
-join each region; the second one for those between sets that are still apart.  Sets of
-regions that were too large to compare all members also go through an exact join, which finds what typical ones miss.
+join each region; the second one for those between sets that are still apart.
 Exact copies share one set and are compared once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.llm.components import components
-from reelhouse.llm.set_join import near_duplicate_classes
+from reelhouse.llm.set_join import pairs_across_components, pairs_with_leads, shingle_matches
 from reelhouse.llm.words import STEP, list_array, mix, shingle_sets, slices
 from reelhouse.shipping import ship_with_tasks
 from reelhouse.sources.tables import read_table
@@ -98,13 +99,6 @@ def _prefix(depth: int) -> Column:
     return F.xxhash64("tree", F.substring(turned, F.lit(1), F.lit(2 * depth)))
 
 
-def _in_regions(rows: DataFrame, depth: int) -> DataFrame:
-    """``(set_id, tree, region, members)`` of the sets that share a prefix of ``depth`` values with others."""
-    keyed = rows.select("set_id", "tree", _prefix(depth).alias("region"))
-    sizes = keyed.groupBy("region").agg(F.count("*").alias("members")).where("members > 1")
-    return keyed.join(sizes, "region")
-
-
 def _similarity(signed: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Estimated Jaccard similarity of each row's set with each other row's set."""
     return np.stack([(row == others).mean(axis=1) for row in signed])
@@ -197,26 +191,34 @@ def _with_hubs(crowd: DataFrame, least: float) -> DataFrame:
     collected = sample.groupBy("region").agg(F.collect_list(F.struct("set_id", "signature")).alias("sets"))
     hubs = collected.mapInArrow(_typical(least), "region long, hub long, hub_signature binary")
     met = crowd.select("region", "set_id", "signature").join(hubs, "region").where("set_id != hub")
-    return met.mapInArrow(_alike_enough(least), PAIRS).distinct()
+    return met.mapInArrow(_alike_enough(least), PAIRS)
+
+
+def _members(keyed: DataFrame, sizes: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+    """``(set_id, region, members, tree, signature, crowded)`` of the sets in the regions of ``sizes``."""
+    members = keyed.select("set_id", "tree", "region").join(sizes.select("region", "members"), "region").join(sets, "set_id")
+    return written(members.withColumn("crowded", F.col("members") > REGION), name)
 
 
 def _grow(sets: DataFrame, least: float) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
     """Small regions ``(region, set_id, signature)`` of all trees, the candidate pairs of the large ones, and the ``set_id`` of all their members."""
     rows = sets.select("set_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    small, pairs, crowd = None, None, None
-    for depth in DEPTHS:
-        level = _in_regions(rows, depth).join(sets, "set_id")
-        level = written(level.withColumn("crowded", F.col("members") > REGION), "forest-level")
-        leaves = level.where("not crowded").select("region", "set_id", "signature")
-        small = leaves if small is None else small.unionByName(leaves)
-        rows = level.where("crowded")
-        if rows.isEmpty():
-            break
-        # Regions are only ever divided, so the first crowded ones have the members of all.
-        crowd = rows.select("set_id").distinct() if crowd is None else crowd
-        found = written(_with_hubs(rows, least), "forest-hubs")
-        pairs = found if pairs is None else pairs.unionByName(found)
-    return small, pairs, crowd
+    keyed = rows.select("set_id", "tree", _prefix(DEPTHS[0]).alias("region"))
+    sizes = keyed.groupBy("region").agg(F.count("*").alias("members")).where("members > 1")
+    top = _members(keyed, sizes, sets, "forest-regions")
+    small, crowded = top.where("not crowded").select("region", "set_id", "signature"), top.where("crowded")
+    if crowded.isEmpty():
+        return small, None, None
+
+    # All further depths are looked at together: a region counts where the one it is a part of is large.
+    steps = [F.struct(_prefix(up).alias("whole"), _prefix(depth).alias("region")) for up, depth in pairwise(DEPTHS)]
+    keyed = crowded.select("set_id", "tree", F.inline(F.array(*steps)))
+    sizes = written(keyed.groupBy("whole", "region").agg(F.count("*").alias("members")).where("members > 1"), "forest-sizes")
+    large = sizes.where(F.col("members") > REGION).select("region").unionByName(crowded.select("region").distinct())
+    parts = sizes.join(large.withColumnRenamed("region", "whole"), "whole", "left_semi")
+    deeper = _members(keyed, parts, sets, "forest-parts")
+    small = small.unionByName(deeper.where("not crowded").select("region", "set_id", "signature"))
+    return small, _with_hubs(crowded.unionByName(deeper.where("crowded")), least), crowded.select("set_id").distinct()
 
 
 # ---------------------------------------------------------------- links
@@ -258,25 +260,6 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, copies: DataFrame, width:
     return pairs.join(left, "a").join(right, "b").where(100 * common >= percent * (both - common)).select("a", "b")
 
 
-def _named_by_set(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                ids = set_ids(*shingle_sets(part.column("text"), width))
-                yield pa.record_batch([pa.array(ids), part.column("text")], names=["doc_id", "text"])
-
-    return run
-
-
-def _exact_links(crowd: DataFrame, documents: DataFrame, copies: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that join all sets of ``crowd`` as their similarities do, whatever region they are in."""
-    needed = copies.join(crowd, "set_id", "left_semi").select("doc_id")
-    texts = _texts_of(needed, documents).mapInArrow(_named_by_set(width), "doc_id long, text string")
-    texts = texts.join(crowd.withColumnRenamed("set_id", "doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    classes = near_duplicate_classes(written(texts, "crowded-texts"), percent, width)
-    return classes.where("doc_id != component_id").select(F.col("doc_id").alias("a"), F.col("component_id").alias("b"))
-
-
 def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every document.
 
@@ -299,17 +282,24 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) ->
 
     regions, hub_pairs, crowd = _grow(sets, least)
     members = regions.groupBy("region").agg(F.collect_list(F.struct("set_id", "signature")).alias("sets"))
-    pairs = members.mapInArrow(_nearest(least), PAIRS)
-    links = _confirmed(pairs if hub_pairs is None else pairs.unionByName(hub_pairs), documents, copies, width, percent)
-    joined = written(components(links), "forest-components")
+    pairs, sure, listed = members.mapInArrow(_nearest(least), PAIRS), None, None
+    if crowd is not None:
+        needed = copies.join(crowd, "set_id", "left_semi").select("doc_id")
+        crowded = written(_texts_of(needed, documents).select(F.lit(0).cast("long").alias("doc_id"), "text"), "crowded-texts")
+        _, sure, listed = shingle_matches(crowded, percent, width)
+        pairs = pairs.unionByName(hub_pairs).unionByName(pairs_with_leads(listed, percent))
+    links = _confirmed(pairs, documents, copies, width, percent)
+    joined = written(components(links if sure is None else links.unionByName(sure)), "forest-components")
 
     known = regions.join(joined, regions["set_id"] == joined["id"], "left").withColumn("component", F.coalesce("component", "set_id"))
     divided = known.groupBy("region").agg(
         F.collect_list(F.struct("set_id", "signature", "component")).alias("sets"), (F.min("component") != F.max("component")).alias("divided")
     )
-    rest = _confirmed(divided.where("divided").mapInArrow(_apart(least), PAIRS), documents, copies, width, percent)
+    apart = divided.where("divided").mapInArrow(_apart(least), PAIRS)
+    if listed is not None:
+        apart = apart.unionByName(pairs_across_components(listed, joined.withColumnRenamed("id", "set_id"), percent))
+    rest = _confirmed(apart, documents, copies, width, percent)
     stars = joined.where("id != component").select(F.col("id").alias("a"), F.col("component").alias("b"))
-    rest = rest if crowd is None else rest.unionByName(_exact_links(crowd, documents, copies, width, percent))
     final = components(stars.unionByName(rest))
 
     rooted = copies.join(final, copies["set_id"] == final["id"], "left").withColumn("component", F.coalesce("component", "set_id"))

@@ -250,21 +250,12 @@ def _components(links: DataFrame) -> DataFrame:
     return components(links).withColumnRenamed("id", "set_id")
 
 
-def near_duplicate_classes(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for every document.
+def shingle_matches(documents: DataFrame, percent: int, width: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The texts' sets, the links between small sets, and the lists in which the others meet.
 
-    ``n_shingles`` is the size of the document's set of distinct ``width``-word
-    shingles.  Two documents are linked when 100 * intersection >= ``percent``
-    * union of their sets; ``component_id`` is the smallest ``doc_id`` reachable
-    over links, the document's own included.
-
-    An empty or NULL text has no shingles and is linked with nothing.  A text
-    of fewer than ``width`` words has its whole word sequence as one shingle.
-    Repeated rows are returned as often as they occur.  Rows whose ``doc_id`` is
-    NULL have no id to report and are left out.  Columns other than ``doc_id``
-    and ``text`` are ignored.
+    Texts are ``(doc_id, n_shingles, set_id)``, links ``(a, b)`` and lists ``(key, member, lead)``, where ``lead`` is the
+    most typical member of its list.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), F.col("text")).where(F.col("doc_id").isNotNull())
     summary = written(documents.mapInArrow(_summarise(width), SUMMARY), "shingle-summary")
     texts = summary.where(F.col("chunk").isNull()).select("doc_id", "n_shingles", "set_id")
 
@@ -289,13 +280,35 @@ def near_duplicate_classes(documents: DataFrame, percent: int = 80, width: int =
     by_subset = met.where((F.col("kind") == "subset") & (F.col("flag") | F.col("mixed")) & (F.col("set_id") != F.col("lead.set_id")))
     by_subset = by_subset.select(F.col("set_id").alias("a"), F.col("lead.set_id").alias("b")).distinct()
     listed = met.where(F.col("kind") == "list").select("key", F.struct("set_id", "size", "place").alias("member"), "lead").distinct()
-    classes = texts.where(F.col("n_shingles") > 0).groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    return texts, by_subset, listed
+
 
+def pairs_with_leads(listed: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs ``(a, b)`` of each member of a list with the leading one."""
     with_lead = listed.where(F.col("member.set_id") != F.col("lead.set_id"))
     with_lead = with_lead.where(_may_begin(F.col("member"), F.col("lead"), percent))
-    with_lead = with_lead.select(F.col("member.set_id").alias("a"), F.col("lead.set_id").alias("b")).distinct()
-    first = _components(by_subset.unionByName(_linked(with_lead, documents, classes, width, percent)))
-    rest = _linked(_across_components(listed, first, percent), documents, classes, width, percent)
+    return with_lead.select(F.col("member.set_id").alias("a"), F.col("lead.set_id").alias("b")).distinct()
+
+
+def near_duplicate_classes(documents: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` for every document.
+
+    ``n_shingles`` is the size of the document's set of distinct ``width``-word
+    shingles.  Two documents are linked when 100 * intersection >= ``percent``
+    * union of their sets; ``component_id`` is the smallest ``doc_id`` reachable
+    over links, the document's own included.
+
+    An empty or NULL text has no shingles and is linked with nothing.  A text
+    of fewer than ``width`` words has its whole word sequence as one shingle.
+    Repeated rows are returned as often as they occur.  Rows whose ``doc_id`` is
+    NULL have no id to report and are left out.  Columns other than ``doc_id``
+    and ``text`` are ignored.
+    """
+    documents = documents.select(F.col("doc_id").cast("long"), F.col("text")).where(F.col("doc_id").isNotNull())
+    texts, by_subset, listed = shingle_matches(documents, percent, width)
+    classes = texts.where(F.col("n_shingles") > 0).groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    first = _components(by_subset.unionByName(_linked(pairs_with_leads(listed, percent), documents, classes, width, percent)))
+    rest = _linked(pairs_across_components(listed, first, percent), documents, classes, width, percent)
     stars = first.where(F.col("set_id") != F.col("component")).select(F.col("set_id").alias("a"), F.col("component").alias("b"))
     final = _components(stars.unionByName(rest))
 
@@ -307,7 +320,7 @@ def near_duplicate_classes(documents: DataFrame, percent: int = 80, width: int =
     )
 
 
-def _across_components(listed: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def pairs_across_components(listed: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs ``(a, b)`` of sets that share a list and are not connected yet.
 
     Members outside the leading member's component meet all members of other

@@ -67,6 +67,21 @@ def test_large_regions_lose_no_link(spark, monkeypatch):
     assert {r.component_id for r in found} == {0}
 
 
+def test_all_depths_are_looked_at_together(spark, monkeypatch):
+    """However deep large regions are divided, the forest writes three tables for them."""
+    names, write = [], lsh_forest.written
+    monkeypatch.setattr(lsh_forest, "REGION", 8)
+    monkeypatch.setattr(lsh_forest, "written", lambda df, name: names.append(name) or write(df, name))
+    texts = edited_copies(1, 60)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    signed = documents.mapInArrow(lsh_forest._sign(5), lsh_forest.SIGNED)
+    sets = write(signed.select("set_id", "signature").dropDuplicates(["set_id"]), "sets")
+    small, pairs, crowd = lsh_forest._grow(sets, 0.75)
+    assert len(names) == 3 and pairs.count() and crowd.count() == sets.count()
+    sizes = [r["count"] for r in small.groupBy("region").count().collect()]
+    assert sizes and min(sizes) > 1 and max(sizes) <= 8
+
+
 def test_odd_tables(spark):
     assert lsh_forest.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = [(1, "a b c", None)] * 3 + [(2, None, None), (None, "a b c", None)]
