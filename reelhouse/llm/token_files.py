@@ -27,6 +27,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import chain
 from math import ceil
@@ -46,10 +47,11 @@ from reelhouse.storage import scratch_path
 
 ship_with_tasks(__name__)
 
-SHARD_BYTES = 16 << 20  # text per shard
-SHARDS_PER_TASK = 4  # a task encodes a word once for all its shards
+SHARD_BYTES = 4 << 20  # text per shard, which bounds the memory of a task
+SHARDS_PER_TASK = 16  # a task encodes a word once for all its shards
+BATCH_BYTES = 1 << 20  # text that a task is sent at once, on average
 KNOWN_WORDS = 1 << 20  # encoded words that a task keeps at least before it starts anew
-SLOT_BITS = 20  # pairs are counted in 2^20 hashed slots
+SLOT_BITS = 18  # pairs are counted in 2^18 hashed slots
 SYMBOLS = 1 << 16  # ids and rules together: symbols take two bytes
 RULES_PER_ROUND = 2000
 FEWEST = 8  # occurrences that make a rule worth its space
@@ -200,9 +202,11 @@ class Grammar:
                 counts += np.bincount(own, weights=None if weight is None else weight[part], minlength=len(counts)).astype(np.int64, copy=False)
                 pair_of[own] = pairs  # of pairs that share a slot, one is replaced
             counts[-1] = 0
-            best = np.argpartition(-counts, room)[:room]
+            best = np.flatnonzero(counts >= FEWEST)
+            if len(best) > room:
+                best = best[np.argpartition(counts[best], -room)[-room:]]
             worth = np.zeros(len(counts), np.int32)
-            worth[best] = np.where(counts[best] >= FEWEST, counts[best], 0)
+            worth[best] = counts[best]
             frequent = []
             for part in parts:
                 at = part.start + np.flatnonzero(worth[slots[part]])
@@ -297,6 +301,19 @@ def decode_documents(shard: dict, first: int = 0, last: int | None = None) -> li
     return np.split(ids, offsets_of(per_symbol)[starts[1:-1] - starts[0]])
 
 
+@contextmanager
+def arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Send Python at most ``rows`` rows at once in the jobs that run within this block, or fewer if the session says so."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    if int(before) <= 0 or int(before) > rows:
+        spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: int = 1, shard_bytes: int = SHARD_BYTES) -> None:
     """Encode every text, end each document with ``end_id`` and write the shards to a new folder ``path``.
 
@@ -310,6 +327,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
 
         def finished() -> pa.RecordBatch:
             table = pa.Table.from_batches(held).combine_chunks()
+            held.clear()
             row = encode_shard(encoder, table["doc_id"], pa.concat_arrays(table["text"].chunks), end_id)
             row = {"part": part, "shard": shard} | row
             types = {"part": pa.int32(), "shard": pa.int32(), "width": pa.int32(), "doc_ids": pa.list_(pa.int64()), "starts": pa.list_(pa.int64())}
@@ -325,10 +343,12 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
             yield finished()
 
     documents = documents.select(F.col("doc_id").cast("long"), "text")
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rows, size = documents.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     parts = ceil(size / (SHARDS_PER_TASK * shard_bytes)) or 1
     ordered = documents.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(encode, SHARD).write.parquet(path)
+    # Batches are built outside the heap, where long texts would take much room.
+    with arrow_batches(documents.sparkSession, rows * BATCH_BYTES // max(size, 1) + 1):
+        ordered.mapInArrow(encode, SHARD).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -162,6 +162,32 @@ def test_replacing_pairs_takes_little_room(monkeypatch):
     assert np.array_equal(replaced, again[0]) and np.array_equal(left, again[1])
 
 
+def test_a_shard_is_encoded_in_little_room():
+    encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    numbers = np.random.default_rng(4).zipf(1.2, token_files.SHARD_BYTES // 6).clip(max=50_000)
+    words = np.array(["".join("etaoinshrd"[int(digit)] for digit in str(number)) for number in range(50_001)])[numbers]
+    texts = pa.array([" ".join(part) for part in np.array_split(words, 2000)])
+    tracemalloc.start()
+    shard = token_files.encode_shard(encoder, pa.array(range(2000)), texts, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 64 << 20
+    assert token_files.decode_documents(shard, 7, 8)[0].tolist() == [*encoder.whole.encode(texts[7].as_py(), add_special_tokens=False).ids, 1]
+
+
+def test_arrow_batches_are_small_within_the_block(spark):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.num_rows])], names=["n"])
+
+    with token_files.arrow_batches(spark, 30):
+        found = spark.range(0, 100, 1, 1).mapInArrow(sizes, "n long").collect()
+    assert [row.n for row in found] == [30, 30, 30, 10] and spark.conf.get(name) == before
+
+
 def test_words_are_encoded_once_for_all_shards(monkeypatch):
     encoder = token_files.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     encoded, encode = [], encoder._letter_words
